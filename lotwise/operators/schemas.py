@@ -33,8 +33,23 @@ TABLES = {
                             "avg_rating double"),
 }
 
-# Tables stored in batch_id partitions.
-BATCHED = {"prices", "transactions", "portfolio_value_fact", "watchlist_fact"}
+# Tables stored in partitions of a batch column, and that column.
+PARTITIONED = {"prices": "batch_id", "transactions": "batch_id", "portfolio_value_fact": "batch_id",
+               "watchlist_fact": "batch_id", "closed_lots": "sell_batch"}
+
+
+def column_names(ddl: str) -> list[str]:
+    """Column names of a DDL string, in order."""
+    names, depth, start = [], 0, 0
+    for i, ch in enumerate(ddl + ","):
+        if ch in "(<":
+            depth += 1
+        elif ch in ")>":
+            depth -= 1
+        elif ch == "," and depth == 0:
+            names.append(ddl[start:i].strip().split(" ")[0])
+            start = i + 1
+    return names
 
 # The warehouse tables in load order.
 WAREHOUSE_TABLES = tuple(TABLES)

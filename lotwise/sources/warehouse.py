@@ -25,24 +25,31 @@ class Warehouse:
         return f"{self.root.rstrip('/')}/{table}"
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.schema(schemas.TABLES[table]).parquet(self.path(table)) \
-            if table in schemas.TABLES else self.spark.read.parquet(self.path(table))
+        """A table with its declared columns in declared order."""
+        if table not in schemas.TABLES:
+            return self.spark.read.parquet(self.path(table))
+        ddl = schemas.TABLES[table]
+        return self.spark.read.schema(ddl).parquet(self.path(table)).select(*schemas.column_names(ddl))
 
     def create_empty(self, table: str) -> None:
         """Drops and recreates a table with its declared schema and no rows."""
         writer = self.spark.createDataFrame([], schemas.TABLES[table]).write.mode("overwrite")
-        if table in schemas.BATCHED:
-            writer = writer.partitionBy("batch_id")
+        if table in schemas.PARTITIONED:
+            writer = writer.partitionBy(schemas.PARTITIONED[table])
         writer.parquet(self.path(table))
 
     def overwrite(self, df: DataFrame, table: str) -> None:
         """Replaces a snapshot table whole."""
         df.write.mode("overwrite").parquet(self.path(table))
 
-    def append_batches(self, df: DataFrame, table: str) -> None:
-        """Writes rows under their batch_id partitions, replacing only those partitions."""
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(self.path(table)))
+    def append_batches(self, df: DataFrame, table: str, column: str = "batch_id") -> None:
+        """Writes rows under their batch partitions, replacing only those partitions.
+
+        The rebalance hint lets adaptive execution group a batch's rows into
+        few files and split a batch too large for one task.
+        """
+        (df.hint("rebalance", column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(column).parquet(self.path(table)))
 
     def quarantine(self, df: DataFrame, table: str) -> None:
         """Rejected rows with their reasons, replacing earlier rejects of the same batches."""
