@@ -166,3 +166,125 @@ def weekly_trade_activity(spark: SparkSession, root: str) -> DataFrame:
     out = delivered.join(acted, "batch_id", "left").na.fill(0, ["buys", "sells", "ignored_sells"])
     return out.select("batch_id", "delivered", "instructions", "buys", "sells", "ignored_sells",
                       (F.col("instructions") - F.col("buys") - F.col("sells")).alias("no_effect"))
+
+
+# Reference SQL (DuckDB, raw feeds as views under their own names) for the
+# ledger jobs.  It states the ledger as one window pass per group over the
+# whole log, a different formulation from the chunked scans above.
+LEDGER_CTE_SQL = """
+WITH listed AS (
+  SELECT DISTINCT upper(trim(symbol)) AS symbol FROM stock_info WHERE symbol IS NOT NULL),
+owners AS (
+  SELECT cust_id, min(portfolio_id) AS portfolio_id FROM customer_portfolio
+  WHERE cust_id IN (SELECT cust_id FROM customer_info)
+  GROUP BY cust_id HAVING count(*) = 1),
+trades AS (
+  SELECT DISTINCT txn_id AS transaction_id, cust_id, upper(trim(symbol)) AS symbol,
+         lower(trim(action)) AS action_type, price, action_date, batch_id
+  FROM trade_log
+  WHERE cust_id IS NOT NULL AND symbol IS NOT NULL AND action IS NOT NULL AND price IS NOT NULL
+    AND action_date IS NOT NULL AND length(upper(trim(symbol))) <= 7
+    AND lower(trim(action)) IN ('buy', 'sell')
+    AND upper(trim(symbol)) IN (SELECT symbol FROM listed)),
+acting AS (
+  SELECT t.*, o.portfolio_id, CASE WHEN t.action_type = 'buy' THEN 1 ELSE -1 END AS d
+  FROM trades t JOIN owners o USING (cust_id)),
+scan AS (
+  SELECT *, sum(d) OVER w AS net, count(*) OVER w AS cnt
+  FROM acting
+  WINDOW w AS (PARTITION BY portfolio_id, symbol ORDER BY transaction_id
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+floors AS (
+  SELECT *,
+    least(0, min(net) OVER (PARTITION BY portfolio_id, symbol ORDER BY transaction_id
+                            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) AS fl,
+    least(0, coalesce(min(net) OVER (PARTITION BY portfolio_id, symbol ORDER BY transaction_id
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)) AS fl_prev
+  FROM scan),
+classified AS (
+  SELECT *, d = 1 AS is_buy, (d = -1 AND fl = fl_prev) AS is_effective,
+         CAST(net - d - fl_prev AS BIGINT) AS lots_held,
+         CASE WHEN d = 1 THEN (cnt + net) // 2 WHEN fl = fl_prev THEN (cnt - net) // 2 + fl END AS seq
+  FROM floors),
+lots AS (
+  SELECT b.transaction_id AS lot_id, b.portfolio_id, b.cust_id, b.symbol,
+         CAST(b.price AS DECIMAL(12,2)) AS cost, b.action_date AS transaction_date, b.batch_id AS buy_batch,
+         CAST(s.price AS DECIMAL(12,2)) AS sale_price, s.action_date AS sell_date, s.batch_id AS sell_batch,
+         s.transaction_id AS sell_transaction_id
+  FROM classified b
+  LEFT JOIN classified s
+    ON s.portfolio_id = b.portfolio_id AND s.symbol = b.symbol AND s.seq = b.seq AND NOT s.is_buy
+  WHERE b.is_buy)
+"""
+
+OPEN_LOTS_SQL = LEDGER_CTE_SQL + """
+SELECT lot_id, portfolio_id, symbol, CAST(NULL AS INTEGER) AS num_shares, cost, transaction_date, buy_batch
+FROM lots WHERE sell_transaction_id IS NULL"""
+
+CLOSED_LOTS_SQL = LEDGER_CTE_SQL + """
+SELECT lot_id, portfolio_id, symbol, cost AS buy_price, sale_price, transaction_date AS buy_date, sell_date,
+       buy_batch, sell_batch, sell_transaction_id
+FROM lots WHERE sell_transaction_id IS NOT NULL"""
+
+CLASSIFIED_SELLS_SQL = LEDGER_CTE_SQL + """
+SELECT transaction_id, portfolio_id, symbol, lots_held, is_effective FROM classified WHERE NOT is_buy"""
+
+IGNORED_SELLS_SQL = LEDGER_CTE_SQL + """
+SELECT transaction_id, cust_id, portfolio_id, symbol, price, action_date, batch_id
+FROM classified WHERE NOT is_buy AND NOT is_effective"""
+
+BUY_LOTS_SQL = LEDGER_CTE_SQL + """
+SELECT lot_id, portfolio_id, symbol, CAST(NULL AS INTEGER) AS num_shares, cost, transaction_date, buy_batch
+FROM lots"""
+
+HOLDINGS_SQL = LEDGER_CTE_SQL + """
+SELECT lot_id, portfolio_id, cust_id, symbol FROM lots WHERE sell_transaction_id IS NULL"""
+
+NEXT_LOT_TO_SELL_SQL = LEDGER_CTE_SQL + """
+SELECT portfolio_id, symbol, lot_id, cost, transaction_date FROM (
+  SELECT *, row_number() OVER (PARTITION BY portfolio_id, symbol ORDER BY lot_id) AS rn
+  FROM lots WHERE sell_transaction_id IS NULL) WHERE rn = 1"""
+
+OPEN_LOT_COUNTS_SQL = LEDGER_CTE_SQL + """
+SELECT cust_id, symbol, count(*) AS lots FROM lots WHERE sell_transaction_id IS NULL GROUP BY cust_id, symbol"""
+
+REALIZED_GAINS_SQL = LEDGER_CTE_SQL + """
+SELECT lot_id, portfolio_id, cust_id, symbol, cost AS buy_price, sale_price,
+       CAST((sale_price - cost) * 100 AS DECIMAL(18,2)) AS gain,
+       CAST(date_diff('day', CAST(transaction_date AS DATE), CAST(sell_date AS DATE)) AS INTEGER) AS days_held
+FROM lots WHERE sell_transaction_id IS NOT NULL"""
+
+PORTFOLIO_REALIZED_PNL_SQL = LEDGER_CTE_SQL + """
+SELECT portfolio_id, cust_id, count(*) AS closed_lots,
+       count(*) FILTER (WHERE sale_price > cost) AS winning_lots,
+       CAST(sum((sale_price - cost) * 100) AS DECIMAL(18,2)) AS realized_gain
+FROM lots WHERE sell_transaction_id IS NOT NULL GROUP BY portfolio_id, cust_id"""
+
+ROUTED_TRADES_SQL = """
+SELECT DISTINCT txn_id AS transaction_id, cust_id, upper(trim(symbol)) AS symbol,
+       lower(trim(action)) AS action_type, price, action_date, batch_id
+FROM trade_log
+WHERE cust_id IS NOT NULL AND symbol IS NOT NULL AND action IS NOT NULL AND price IS NOT NULL
+  AND action_date IS NOT NULL AND length(upper(trim(symbol))) <= 7 AND lower(trim(action)) IN ('buy', 'sell')"""
+
+LATE_TRADES_SQL = """
+SELECT DISTINCT txn_id AS transaction_id, batch_id, action_date,
+       CAST(date_diff('day', CAST(action_date AS DATE),
+            make_date(CAST(batch_id // 10000 AS INTEGER), CAST(batch_id // 100 % 100 AS INTEGER),
+                      CAST(batch_id % 100 AS INTEGER))) AS INTEGER) AS days_late
+FROM trade_log
+WHERE action_date IS NOT NULL
+  AND CAST(action_date AS DATE) < make_date(CAST(batch_id // 10000 AS INTEGER),
+                                            CAST(batch_id // 100 % 100 AS INTEGER),
+                                            CAST(batch_id % 100 AS INTEGER))"""
+
+WEEKLY_TRADE_ACTIVITY_SQL = LEDGER_CTE_SQL + """,
+delivered AS (SELECT batch_id, count(*) AS delivered, count(DISTINCT txn_id) AS instructions
+              FROM trade_log GROUP BY batch_id),
+acted AS (SELECT batch_id, count(*) FILTER (WHERE is_buy) AS buys, count(*) FILTER (WHERE NOT is_buy) AS sells,
+                 count(*) FILTER (WHERE NOT is_buy AND NOT is_effective) AS ignored_sells
+          FROM classified GROUP BY batch_id)
+SELECT d.batch_id, d.delivered, d.instructions, coalesce(a.buys, 0) AS buys, coalesce(a.sells, 0) AS sells,
+       coalesce(a.ignored_sells, 0) AS ignored_sells,
+       d.instructions - coalesce(a.buys, 0) - coalesce(a.sells, 0) AS no_effect
+FROM delivered d LEFT JOIN acted a USING (batch_id)"""

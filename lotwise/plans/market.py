@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lotwise.functions import date_key, half_away, monday_of, norm_symbol, yyyymmdd_to_date
 from lotwise.operators import facts as X
-from lotwise.plans.ledger_reports import build, latest_trade_batch
+from lotwise.plans.ledger_reports import LEDGER_CTE_SQL, build, latest_trade_batch
 from lotwise.sources.raw import HISTORY_BATCH, feeds
 
 
@@ -143,3 +143,132 @@ def late_price_bars(spark: SparkSession, root: str) -> DataFrame:
     return (b.where(F.col("batch_id") > date_key(own))
             .select("batch_id", "line_no", norm_symbol("symbol").alias("symbol"), "bar_date",
                     F.floor(F.datediff(yyyymmdd_to_date("batch_id"), own) / 7).cast("int").alias("weeks_late")))
+
+
+# Reference SQL (DuckDB, raw feeds as views under their own names).
+
+_RETURN_SQL = "CASE WHEN open_price <> 0 THEN (close_price - open_price) / open_price END"
+_DATE_KEY_SQL = "CAST(strftime(bar_date, '%Y%m%d') AS INTEGER)"
+
+DAILY_RETURNS_SQL = f"""
+SELECT batch_id, line_no, upper(trim(symbol)) AS symbol, {_DATE_KEY_SQL} AS date_key,
+       {_RETURN_SQL} AS daily_return,
+       CAST(round((close_price - open_price) * 100, 2) AS DECIMAL(12,2)) AS daily_gain
+FROM price_bars"""
+
+LATEST_PRICE_DATE_SQL = "SELECT max(bar_date) AS last_date FROM price_bars"
+
+LATEST_PRICES_SQL = """
+SELECT batch_id, line_no, upper(trim(symbol)) AS symbol, close_price
+FROM price_bars WHERE bar_date = (SELECT max(bar_date) FROM price_bars)"""
+
+_LOT_VALUES_CTE_SQL = LEDGER_CTE_SQL + """,
+day AS (SELECT upper(trim(symbol)) AS symbol, close_price FROM price_bars
+        WHERE bar_date = (SELECT max(bar_date) FROM price_bars)),
+lot_values AS (
+  SELECT l.lot_id, l.portfolio_id, l.cust_id, l.symbol, l.cost, d.close_price, d.close_price * 100 AS value
+  FROM lots l JOIN day d USING (symbol) WHERE l.sell_transaction_id IS NULL)
+"""
+
+LOT_VALUES_SQL = _LOT_VALUES_CTE_SQL + """
+SELECT lot_id, portfolio_id, cust_id, symbol, close_price, value FROM lot_values"""
+
+PORTFOLIO_BALANCE_SQL = _LOT_VALUES_CTE_SQL + """
+SELECT portfolio_id, cust_id, CAST(round(sum(value), 2) AS DECIMAL(12,2)) AS balance
+FROM lot_values GROUP BY portfolio_id, cust_id"""
+
+UNREALIZED_GAINS_SQL = _LOT_VALUES_CTE_SQL + """
+SELECT lot_id, portfolio_id, symbol, cost, close_price,
+       CAST(round((close_price - CAST(cost AS DOUBLE)) * 100, 2) AS DECIMAL(18,2)) AS unrealized_gain
+FROM lot_values"""
+
+TOP_PORTFOLIOS_SQL = _LOT_VALUES_CTE_SQL + """,
+bal AS (SELECT portfolio_id, cust_id, CAST(round(sum(value), 2) AS DECIMAL(12,2)) AS balance
+        FROM lot_values GROUP BY portfolio_id, cust_id)
+SELECT CAST(row_number() OVER (ORDER BY balance DESC, portfolio_id) AS INTEGER) AS rank,
+       portfolio_id, cust_id, balance
+FROM bal ORDER BY balance DESC, portfolio_id LIMIT 100"""
+
+UNPRICED_HOLDINGS_SQL = LEDGER_CTE_SQL + """,
+day AS (SELECT DISTINCT upper(trim(symbol)) AS symbol FROM price_bars
+        WHERE bar_date = (SELECT max(bar_date) FROM price_bars)),
+seen AS (SELECT upper(trim(symbol)) AS symbol, max(bar_date) AS last_bar_date FROM price_bars GROUP BY 1)
+SELECT l.lot_id, l.portfolio_id, l.symbol, s.last_bar_date
+FROM lots l LEFT JOIN seen s USING (symbol)
+WHERE l.sell_transaction_id IS NULL AND l.symbol NOT IN (SELECT symbol FROM day)"""
+
+CUSTOMER_POSITION_SUMMARY_SQL = _LOT_VALUES_CTE_SQL + """,
+bal AS (SELECT portfolio_id, CAST(round(sum(value), 2) AS DECIMAL(12,2)) AS balance
+        FROM lot_values GROUP BY portfolio_id),
+held AS (SELECT cust_id, portfolio_id, count(*) AS open_lots, count(DISTINCT symbol) AS symbols,
+                CAST(sum(cost * 100) AS DECIMAL(18,2)) AS cost_basis
+         FROM lots WHERE sell_transaction_id IS NULL GROUP BY cust_id, portfolio_id)
+SELECT h.cust_id, h.portfolio_id, h.open_lots, h.symbols, h.cost_basis, b.balance
+FROM held h LEFT JOIN bal b USING (portfolio_id)"""
+
+SYMBOL_EXPOSURE_SQL = _LOT_VALUES_CTE_SQL + """,
+val AS (SELECT symbol, CAST(round(sum(value), 2) AS DECIMAL(18,2)) AS market_value
+        FROM lot_values GROUP BY symbol),
+held AS (SELECT symbol, count(*) AS open_lots, count(DISTINCT portfolio_id) AS holders,
+                CAST(sum(cost * 100) AS DECIMAL(18,2)) AS cost_basis
+         FROM lots WHERE sell_transaction_id IS NULL GROUP BY symbol)
+SELECT h.symbol, h.open_lots, h.holders, h.cost_basis, v.market_value
+FROM held h LEFT JOIN val v USING (symbol)"""
+
+_FACT_COLUMNS_SQL = f"""{_DATE_KEY_SQL} AS date_key,
+       CAST(round(open_price, 2) AS DECIMAL(12,2)) AS open_price,
+       CAST(round(close_price, 2) AS DECIMAL(12,2)) AS current_price,
+       CAST(round({_RETURN_SQL}, 2) AS DECIMAL(12,2)) AS daily_return"""
+
+WATCHLIST_FACT_SQL = f"""
+SELECT {_DATE_KEY_SQL} AS date_key, upper(trim(symbol)) AS symbol,
+       CAST(round(open_price, 2) AS DECIMAL(12,2)) AS open_price,
+       CAST(round(close_price, 2) AS DECIMAL(12,2)) AS current_price,
+       CAST(round({_RETURN_SQL}, 2) AS DECIMAL(12,2)) AS daily_return, batch_id
+FROM price_bars
+WHERE batch_id <> {HISTORY_BATCH}
+  AND upper(trim(symbol)) IN (SELECT upper(trim(symbol)) FROM watchlist WHERE symbol IS NOT NULL)"""
+
+WATCHLIST_SUMMARY_SQL = f"""
+WITH f AS (
+  SELECT upper(trim(symbol)) AS symbol, {_DATE_KEY_SQL} AS date_key, {_RETURN_SQL} AS r
+  FROM price_bars
+  WHERE batch_id <> {HISTORY_BATCH}
+    AND upper(trim(symbol)) IN (SELECT upper(trim(symbol)) FROM watchlist WHERE symbol IS NOT NULL))
+SELECT symbol, count(*) AS days, avg(r) AS mean_return,
+       CAST(arg_min(date_key, (-r, date_key)) FILTER (WHERE r IS NOT NULL) AS INTEGER) AS best_date_key,
+       CAST(arg_min(date_key, (r, date_key)) FILTER (WHERE r IS NOT NULL) AS INTEGER) AS worst_date_key
+FROM f GROUP BY symbol"""
+
+_VALUE_HISTORY_CTE_SQL = LEDGER_CTE_SQL + f""",
+vh AS (
+  SELECT {_DATE_KEY_SQL.replace('bar_date', 'b.bar_date')} AS date_key, l.portfolio_id, l.cust_id, l.symbol,
+         100 AS num_shares,
+         CAST(round(b.open_price, 2) AS DECIMAL(12,2)) AS open_price,
+         CAST(round(b.close_price, 2) AS DECIMAL(12,2)) AS current_price,
+         CAST(round(CASE WHEN b.open_price <> 0 THEN (b.close_price - b.open_price) / b.open_price END, 2)
+              AS DECIMAL(12,2)) AS daily_return,
+         b.batch_id
+  FROM lots l JOIN price_bars b ON upper(trim(b.symbol)) = l.symbol
+  WHERE b.batch_id <> {HISTORY_BATCH} AND l.buy_batch <= b.batch_id
+    AND (l.sell_batch IS NULL OR l.sell_batch > b.batch_id))
+"""
+
+PORTFOLIO_VALUE_HISTORY_SQL = _VALUE_HISTORY_CTE_SQL + """
+SELECT date_key, portfolio_id, cust_id, symbol, CAST(num_shares AS INTEGER) AS num_shares, open_price,
+       current_price, daily_return, batch_id FROM vh"""
+
+PORTFOLIO_VALUE_BY_DAY_SQL = _VALUE_HISTORY_CTE_SQL + """
+SELECT portfolio_id, cust_id, date_key, count(*) AS positions,
+       CAST(sum(current_price * num_shares) AS DECIMAL(18,2)) AS market_value,
+       CAST(sum((current_price - open_price) * num_shares) AS DECIMAL(18,2)) AS day_gain
+FROM vh GROUP BY portfolio_id, cust_id, date_key"""
+
+LATE_PRICE_BARS_SQL = f"""
+SELECT batch_id, line_no, upper(trim(symbol)) AS symbol, bar_date,
+       CAST(floor(date_diff('day', date_trunc('week', bar_date),
+            make_date(CAST(batch_id // 10000 AS INTEGER), CAST(batch_id // 100 % 100 AS INTEGER),
+                      CAST(batch_id % 100 AS INTEGER))) / 7) AS INTEGER) AS weeks_late
+FROM price_bars
+WHERE batch_id <> {HISTORY_BATCH}
+  AND batch_id > CAST(strftime(date_trunc('week', bar_date), '%Y%m%d') AS BIGINT)"""
