@@ -112,13 +112,12 @@ def _local_scans(rows: DataFrame, part: list[str]) -> DataFrame:
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     step = F.when(F.col("action_type") == "buy", 1).otherwise(-1)
-    return (rows.withColumn("_prev_id", F.lag("transaction_id").over(w))
+    # Three projections: drop copies, then running sum and count, then running minima.
+    return (rows.select("*", F.lag("transaction_id").over(w).alias("_prev_id"))
             .where(F.col("_prev_id").isNull() | (F.col("_prev_id") != F.col("transaction_id")))
-            .withColumn("_d", step)
-            .withColumn("_lnet", F.sum("_d").over(upto))
-            .withColumn("_lcnt", F.count(F.lit(1)).over(upto))
-            .withColumn("_lmin", F.min("_lnet").over(upto))
-            .withColumn("_lmin_prev", F.min("_lnet").over(before)))
+            .select("*", step.alias("_d"), F.sum(step).over(upto).alias("_lnet"),
+                    F.count(F.lit(1)).over(upto).alias("_lcnt"))
+            .select("*", F.min("_lnet").over(upto).alias("_lmin"), F.min("_lnet").over(before).alias("_lmin_prev")))
 
 
 def _chunk_offsets(scanned: DataFrame) -> DataFrame:
@@ -172,21 +171,16 @@ def classify(trades: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS,
         floor_excl = F.least(F.lit(0), F.col("_off_min"), off_net + F.col("_lmin_prev"))
 
     is_buy = F.col("_d") == 1
-    effective = ~is_buy & (F.col("_floor") == F.col("_floor_prev"))
-    return (rows
-            .withColumn("_net", net)
-            .withColumn("_floor", floor_incl)
-            .withColumn("_floor_prev", floor_excl)
-            .withColumn("_cnt_all", cnt)
-            .select(
-                "transaction_id", *KEY, "action_type", "price", "action_date", "batch_id",
-                is_buy.alias("is_buy"),
-                effective.alias("is_effective"),
-                (F.col("_net") - F.col("_d") - F.col("_floor_prev")).cast("long").alias("lots_held"),
-                F.when(is_buy, ((F.col("_cnt_all") + F.col("_net")) / 2).cast("long"))
-                 .when(effective, ((F.col("_cnt_all") - F.col("_net")) / 2 + F.col("_floor")).cast("long"))
-                 .alias("seq"),
-            ))
+    effective = ~is_buy & (floor_incl == floor_excl)
+    return rows.select(
+        "transaction_id", *KEY, "action_type", "price", "action_date", "batch_id",
+        is_buy.alias("is_buy"),
+        effective.alias("is_effective"),
+        (net - F.col("_d") - floor_excl).cast("long").alias("lots_held"),
+        F.when(is_buy, ((cnt + net) / 2).cast("long"))
+         .when(effective, ((cnt - net) / 2 + floor_incl).cast("long"))
+         .alias("seq"),
+    )
 
 
 def pair_lots(classified: DataFrame) -> DataFrame:
