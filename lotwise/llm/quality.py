@@ -120,7 +120,9 @@ def judge(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
             .withColumn("word_distance", F.when(long, jensen_shannon(_shares(F.col("_frequent")), F.col("_usual_words"))))
             .withColumn("base_failed", failed)
             .withColumn("kept", ~F.col("base_failed") & ~F.coalesce(far, F.lit(False)))
-            .select(*columns, *RESULTS))
+            # As a generated row, the results are computed once: a later filter on them stays above this
+            # step, where pushed down it would repeat every expression for each column that uses it.
+            .select(*columns, F.inline(F.array(F.struct(*RESULTS)))))
 
 
 RESULTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "character_distance",
