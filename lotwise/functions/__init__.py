@@ -15,6 +15,7 @@ from lotwise.functions.columns import (
     num_ratings,
     period_date,
     position_value,
+    stripped,
     to_money,
     weekday_name,
     yyyymmdd_to_date,
@@ -23,6 +24,6 @@ from lotwise.functions.columns import (
 __all__ = [
     "RATING_WEIGHTS", "SHARES_PER_LOT",
     "avg_rating", "daily_gain", "daily_return", "date_key", "date_parts", "half_away", "monday_of",
-    "norm_action", "norm_symbol", "num_ratings", "period_date", "position_value", "to_money",
+    "norm_action", "norm_symbol", "num_ratings", "period_date", "position_value", "stripped", "to_money",
     "weekday_name", "yyyymmdd_to_date",
 ]

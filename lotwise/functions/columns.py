@@ -20,14 +20,19 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def stripped(c) -> Column:
+    """Text without surrounding white space of any kind."""
+    return F.trim(_col(c), F.lit(" \t\n\x0b\f\r"))
+
+
 def norm_symbol(c) -> Column:
-    """Ticker as compared everywhere: surrounding spaces removed, upper case."""
-    return F.upper(F.trim(_col(c)))
+    """Ticker as compared everywhere: surrounding white space removed, upper case."""
+    return F.upper(stripped(c))
 
 
 def norm_action(c) -> Column:
-    """Trade action as compared everywhere: surrounding spaces removed, lower case."""
-    return F.lower(F.trim(_col(c)))
+    """Trade action as compared everywhere: surrounding white space removed, lower case."""
+    return F.lower(stripped(c))
 
 
 def date_key(d) -> Column:

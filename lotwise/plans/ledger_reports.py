@@ -134,7 +134,11 @@ def apply_transactions(spark: SparkSession, root: str, batch: int | None = None)
 
 def incremental_lot_states(open_before: DataFrame, fresh: DataFrame, owners: DataFrame, batch: int) -> DataFrame:
     """Open lots after ``batch`` ('open') and the lots it closed ('closed')."""
-    lots = L.apply_to_holdings(open_before, fresh).join(owners, "cust_id")
+    return lot_states(L.apply_to_holdings(open_before, fresh).join(owners, "cust_id"), batch)
+
+
+def lot_states(lots: DataFrame, batch: int) -> DataFrame:
+    """The lots open after ``batch`` and those it closed, with their state."""
     closed_now = F.col("sell_batch") == batch
     return (lots.where(F.col("sell_transaction_id").isNull() | closed_now)
             .select("lot_id", "portfolio_id", "symbol",

@@ -16,33 +16,25 @@ from lotwise.sources.raw import RAW_TABLES, feeds
 from lotwise.sources.warehouse import Warehouse
 
 
-def _tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+def raw_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     f = feeds(spark, root)
     return {t: getattr(f, t) for t in RAW_TABLES}
 
 
 def check_primary_keys(spark: SparkSession, root: str) -> DataFrame:
     """Key values that are missing or repeated in each raw table."""
-    tables = _tables(spark, root)
+    tables = raw_tables(spark, root)
     return reduce(DataFrame.unionByName, [Q.primary_key_violations(t, tables[t]) for t in Q.PRIMARY_KEYS])
 
 
 def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
     """References to customers or symbols that do not exist."""
-    return Q.orphan_references(_tables(spark, root))
+    return Q.orphan_references(raw_tables(spark, root))
 
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
     """Missing values in the columns the warehouse requires."""
-    return Q.not_null_counts({t: df for t, df in _tables(spark, root).items() if t in Q.REQUIRED})
-
-
-def conform_types(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
-    """Values that do not fit the declared types.  ``strict`` fails the job on any."""
-    counts = Q.type_counts(_tables(spark, root))
-    if strict and not counts.isEmpty():
-        raise ValueError("rows do not conform to the warehouse types")
-    return counts
+    return Q.not_null_counts({t: df for t, df in raw_tables(spark, root).items() if t in Q.REQUIRED})
 
 
 def check_single_portfolio(spark: SparkSession, root: str) -> DataFrame:
@@ -59,7 +51,7 @@ def validate_raw_inputs(spark: SparkSession, root: str, warehouse: str | None =
     instruction is neither accepted nor rejected.
     """
     wh = Warehouse(spark, warehouse or scratch_root(spark))
-    tables = _tables(spark, root)
+    tables = raw_tables(spark, root)
     counts = []
     for name in RAW_TABLES:
         tagged = Q.tag_rejections(name, tables[name], tables)

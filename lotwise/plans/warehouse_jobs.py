@@ -58,6 +58,7 @@ def table_counts(wh: Warehouse, tables) -> DataFrame:
 def bootstrap(spark: SparkSession, root: str, wh: Warehouse) -> None:
     """Drops and recreates every table, loads master data, dimensions and the price history."""
     f = feeds(spark, root)
+    wh.withdraw(STATE)  # a stop from here on leads to another first load, not to half-filled tables
     for t in WAREHOUSE_TABLES:
         if t != "open_lots":
             wh.create_empty(t)

@@ -9,11 +9,12 @@ becomes current only when a small commit marker naming it is written last.
 
 from __future__ import annotations
 
-import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+
 from lotwise.operators import schemas
+from lotwise.sources.commits import CommitLog
 
 
 @dataclass
@@ -34,6 +35,7 @@ class Warehouse:
     def create_empty(self, table: str) -> None:
         """Drops and recreates a table with its declared schema and no rows."""
         writer = self.spark.createDataFrame([], schemas.TABLES[table]).write.mode("overwrite")
+        writer = writer.option("partitionOverwriteMode", "static")  # else the old partitions stay
         if table in schemas.PARTITIONED:
             writer = writer.partitionBy(schemas.PARTITIONED[table])
         writer.parquet(self.path(table))
@@ -59,23 +61,30 @@ class Warehouse:
         else:
             self.overwrite(df, target)
 
+    def written(self, df: DataFrame, table: str, batches: str | None = None) -> DataFrame:
+        """Writes a table, whole or only the batches in ``df``, and returns the rows written."""
+        if batches is None:
+            self.overwrite(df, table)
+            return self.spark.read.schema(df.schema).parquet(self.path(table)).select(*df.columns)
+        self.append_batches(df, table, batches)
+        return self.spark.read.schema(df.schema).parquet(self.path(table)).select(*df.columns)
+
     # Versioned state ---------------------------------------------------------------
 
-    def _marker(self, name: str) -> str:
-        return self.path(f"_commits/{name}")
+    def _commits(self, name: str) -> CommitLog:
+        return CommitLog(self.spark, self.path(f"_commits/{name}"))
 
     def committed(self, name: str) -> dict | None:
         """The last commit record of a state, or None before the first commit."""
-        try:
-            rows = self.spark.read.text(self._marker(name)).collect()
-        except Exception:
-            return None
-        return json.loads(rows[0][0]) if rows else None
+        return self._commits(name).last()
 
     def commit(self, name: str, record: dict) -> None:
         """Writes the commit record last: a stop before it leaves the old state current."""
-        (self.spark.createDataFrame([(json.dumps(record),)], "value string")
-         .coalesce(1).write.mode("overwrite").text(self._marker(name)))
+        self._commits(name).add(record)
+
+    def withdraw(self, name: str) -> None:
+        """Declares the state void before its tables are replaced."""
+        self._commits(name).add(None)
 
     def version_path(self, name: str, version: int) -> str:
         return self.path(f"{name}/v={version}")
