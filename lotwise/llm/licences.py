@@ -53,7 +53,7 @@ def word_weights(docs: DataFrame, templates: tuple[Template, ...]) -> dict[str,
     The result is as large as the templates' vocabulary, whatever the corpus.
     """
     vocabulary = sorted({w for t in templates for w in _words(t.statement)})
-    found = F.array_distinct(F.filter("words", lambda w: w.isin(*vocabulary)))
+    found = F.array_distinct(F.filter("_words", lambda w: w.isin(*vocabulary)))
     counts = docs.select(F.explode(F.array_append(found, F.lit(""))).alias("w")).groupBy("w").count()
     df = {r["w"]: r["count"] for r in counts.collect()}
     total = df.get("", 0)
@@ -70,7 +70,7 @@ def _literal(templates: tuple[Template, ...], weights: dict[str, float]) -> tupl
             rare.add(words[at])
             rows.append(F.struct(
                 F.lit(t.label).alias("label"), F.lit(words[at]).alias("rare"), F.lit(at).alias("at"),
-                F.array(*map(F.lit, words)).alias("words"), F.array(*[F.lit(weights[w]) for w in words]).alias("weights"),
+                F.array(*map(F.lit, words)).alias("_words"), F.array(*[F.lit(weights[w]) for w in words]).alias("weights"),
                 F.array(*map(F.lit, phrase)).alias("phrase"), F.lit(inside).alias("inside")))
     return F.array(*rows), sorted(rare)
 
@@ -89,27 +89,27 @@ def find_licences(docs: DataFrame, text: str = "text", phrases: tuple[Template,
     """
     columns = [c for c in docs.columns if c not in ("n_words", "matches")]
     split = F.array_remove(F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), WORD_BREAKS), "")
-    docs = docs.select(*columns, split.alias("words"))
+    docs = docs.select(*columns, split.alias("_words"))
     templates, rare = _literal(phrases + statements, word_weights(docs, phrases + statements))
-    places = F.filter(F.transform("words", lambda w, i: F.when(w.isin(*rare), i)), lambda i: i.isNotNull())
+    places = F.filter(F.transform("_words", lambda w, i: F.when(w.isin(*rare), i)), lambda i: i.isNotNull())
 
     def laid(i: Column, t: Column) -> Column:
         start = i - t["at"]
-        same = F.zip_with(F.sequence(F.lit(0), F.size(t["words"]) - 1), t["weights"], lambda k, weight: F.when(
-            (start + k >= 0) & F.coalesce(F.get("words", start + k) == F.get(t["words"], k), F.lit(False)),
+        same = F.zip_with(F.sequence(F.lit(0), F.size(t["_words"]) - 1), t["weights"], lambda k, weight: F.when(
+            (start + k >= 0) & F.coalesce(F.get("_words", start + k) == F.get(t["_words"], k), F.lit(False)),
             weight).otherwise(0.0))
         total = lambda a: F.aggregate(a, F.lit(0.0), lambda x, y: x + y)
         has_phrase = (start + t["inside"] >= 0) & (
-            F.slice("words", F.greatest(start + t["inside"] + 1, F.lit(1)), F.size(t["phrase"])) == t["phrase"])
+            F.slice("_words", F.greatest(start + t["inside"] + 1, F.lit(1)), F.size(t["phrase"])) == t["phrase"])
         score = F.round(total(same) / total(t["weights"]), 6)
         return F.when(has_phrase, F.struct(
-            t["label"].alias("label"), start.cast("long").alias("start"), F.size(t["words"]).alias("length"),
-            score.alias("score"), (F.size(t["words"]) == F.size(t["phrase"])).alias("base")))
+            t["label"].alias("label"), start.cast("long").alias("start"), F.size(t["_words"]).alias("length"),
+            score.alias("score"), (F.size(t["_words"]) == F.size(t["phrase"])).alias("base")))
 
-    there = lambda i: F.transform(F.filter("templates", lambda t: t["rare"] == F.get("words", i)), lambda t: laid(i, t))
-    found = F.filter(F.flatten(F.transform("places", there)), lambda m: m["score"] >= MIN_SCORE)
-    return (docs.withColumn("places", places).withColumn("templates", templates)
-            .select(*columns, F.size("words").cast("long").alias("n_words"), F.array_distinct(found).alias("matches")))
+    there = lambda i: F.transform(F.filter("_templates", lambda t: t["rare"] == F.get("_words", i)), lambda t: laid(i, t))
+    found = F.filter(F.flatten(F.transform("_places", there)), lambda m: m["score"] >= MIN_SCORE)
+    return (docs.withColumn("_places", places).withColumn("_templates", templates)
+            .select(*columns, F.size("_words").cast("long").alias("n_words"), F.array_distinct(found).alias("matches")))
 
 
 def document_licences(spark: SparkSession, root: str) -> DataFrame:
