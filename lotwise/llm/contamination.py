@@ -71,7 +71,8 @@ class Items:
         rng = np.random.default_rng(5)
         keys = ceil(log(1 - RECALL) / log(1 - AGREEMENT**SAMPLED_PLACES))
         self.samples = [(k % WALKS, rng.random(SAMPLED_PLACES)) for k in range(keys)]
-        self.embedded = [self._walks(w[None, :]) for w in self.words]
+        self.longest = max(map(len, self.words), default=0)
+        self.sampled = self.keys(self.padded(self.words), np.arange(len(self.words)))
 
     def runs(self, words: np.ndarray) -> np.ndarray:
         """A hash of each run of ``self.run`` words."""
@@ -81,14 +82,28 @@ class Items:
             out = mix(out + words[k : k + n])
         return out
 
-    def _walks(self, sequences: np.ndarray) -> np.ndarray:
-        return np.stack([embed(sequences, 2 * sequences.shape[1], w) for w in range(WALKS)], axis=1)
+    def padded(self, sequences: list[np.ndarray]) -> np.ndarray:
+        out = np.zeros((len(sequences), self.longest), np.uint64)
+        for row, words in zip(out, sequences):
+            row[: len(words)] = words
+        return out
+
+    def keys(self, windows: np.ndarray, item: np.ndarray) -> np.ndarray:
+        """The sampled places of each window's embeddings, at the places that belong to its item."""
+        places = 2 * np.array([len(w) for w in self.words], np.int64)[item]
+        out = np.zeros((len(windows), len(self.samples), SAMPLED_PLACES), np.uint64)
+        for walk in range(WALKS):
+            walked = embed(windows, 2 * self.longest, walk)
+            for k in range(walk, len(self.samples), WALKS):
+                at = (self.samples[k][1][None, :] * places[:, None]).astype(np.int64)
+                out[:, k] = np.take_along_axis(walked, at, axis=1)
+        return out
 
-    def alike(self, item: int, windows: np.ndarray) -> np.ndarray:
-        """Which windows share a sampled key with the item."""
-        same = self._walks(windows) == self.embedded[item]
-        keys = [same[:, walk, (where * same.shape[2]).astype(int)].all(axis=1) for walk, where in self.samples]
-        return np.logical_or.reduce(keys)
+    def alike(self, windows: np.ndarray, item: np.ndarray) -> np.ndarray:
+        """Which windows share a sampled key with their item."""
+        found = [(self.keys(windows[i : i + 4096], item[i : i + 4096]) == self.sampled[item[i : i + 4096]]).all(axis=2).any(axis=1)
+                 for i in range(0, len(windows), 4096)]
+        return np.concatenate(found) if found else np.zeros(0, bool)
 
 
 def _matches(words: np.ndarray, bounds: np.ndarray, items: Items) -> list[tuple[int, int, int, int, int]]:
@@ -100,26 +115,34 @@ def _matches(words: np.ndarray, bounds: np.ndarray, items: Items) -> list[tuple[
     for at, row in zip(hits.tolist(), (np.searchsorted(bounds, hits, "right") - 1).tolist()):
         for item, offset in items.places[int(runs[at])]:
             starts[row, item].add(at - offset)
-    out = []
-    for (row, item), places in starts.items():
-        low, high = int(bounds[row]), int(bounds[row + 1])
-        n, most = len(items.words[item]), items.edits[item]
-        places = np.array(sorted(places))
-        window = places[:, None] + np.arange(n)
-        inside = (window >= low) & (window < high)
-        windows = np.where(inside, words[np.clip(window, 0, len(words) - 1)], np.uint64(0))
-        best = None
-        for start, text in zip(places[(kept := items.alike(item, windows))].tolist(), windows[kept]):
-            if (text == items.words[item]).all():
-                best = (0, start, start + n)
-                break
-            first, last = max(low, start - most), min(high, start + n + most)
-            edits, s, e = best_edits(items.words[item].tolist(), words[first:last].tolist())
-            if edits <= most and (best is None or edits < best[0]):
-                best = (edits, first + s, first + e)
-        if best:
-            out.append((row, item, best[1] - low, best[2] - low, best[0]))
-    return out
+    tried = [(row, item, at) for (row, item), places in starts.items() for at in sorted(places)]
+    if not tried:
+        return []
+    row, item, start = np.array(tried, np.int64).T
+    length = np.array([len(w) for w in items.words], np.int64)[item]
+    place = start[:, None] + np.arange(items.longest)
+    inside = (place >= bounds[row][:, None]) & (place < np.minimum(bounds[row + 1], start + length)[:, None])
+    windows = np.where(inside, words[np.clip(place, 0, len(words) - 1)], np.uint64(0))
+    alike = items.alike(windows, item)
+    best: dict[tuple[int, int], tuple[int, int, int]] = {}
+    for k in np.flatnonzero(alike).tolist():
+        r, i, at = tried[k]
+        own, most = items.words[i], items.edits[i]
+        if best.get((r, i), (1,))[0] == 0:
+            continue
+        low, high = int(bounds[r]), int(bounds[r + 1])
+        if (windows[k, : len(own)] == own).all():
+            best[r, i] = (0, at - low, at - low + len(own))
+            continue
+        first, last = max(low, at - most), min(high, at + len(own) + most)
+        near = words[first:last].tolist()
+        there = set(near)
+        if sum(w not in there for w in own.tolist()) > most:  # each such word costs an edit
+            continue
+        edits, s, e = best_edits(own.tolist(), near)
+        if edits <= most and ((r, i) not in best or edits < best[r, i][0]):
+            best[r, i] = (edits, first + s - low, first + e - low)
+    return [(r, i, s, e, edits) for (r, i), (edits, s, e) in best.items()]
 
 
 def _passes(items: DataFrame, item_key: str, item_text: str) -> Iterator[Items]:
