@@ -106,7 +106,7 @@ def fact_columns(b: DataFrame) -> list:
     ]
 
 
-def _held_at(batch) -> F.Column:
+def held_at(batch) -> F.Column:
     """The lot was bought in a batch up to ``batch`` and not closed by then."""
     return (F.col("buy_batch") <= batch) & (F.col("sell_batch").isNull() | (F.col("sell_batch") > batch))
 
@@ -130,10 +130,10 @@ def value_history(lots: DataFrame, price_bars: DataFrame,
     l = lots.select("portfolio_id", "cust_id", "symbol", "buy_batch", "sell_batch")
     side, small = bounded_broadcast(b, max_broadcast_bars)
     if small:
-        met = l.join(side, (l.symbol == side.symbol) & _held_at(side.bar_batch)).drop(side.symbol)
+        met = l.join(side, (l.symbol == side.symbol) & held_at(side.bar_batch)).drop(side.symbol)
     else:
         batches = F.broadcast(b.select("bar_batch").distinct())
-        spread = l.join(batches, _held_at(batches.bar_batch))
+        spread = l.join(batches, held_at(batches.bar_batch))
         met = spread.join(b, ["symbol", "bar_batch"])
     return met.select(
         "date_key", "portfolio_id", "cust_id", "symbol",
@@ -153,16 +153,6 @@ def watchlist_facts(price_bars: DataFrame, watchlist: DataFrame) -> DataFrame:
             .select(fact_columns(b)[0], "symbol", *fact_columns(b)[1:], "batch_id"))
 
 
-def value_by_day(history: DataFrame) -> DataFrame:
-    """Market value and gain per portfolio and trading day, exact in decimals."""
-    shares = F.col("num_shares").cast("decimal(10,0)")
-    return (history.groupBy("portfolio_id", "cust_id", "date_key")
-            .agg(F.count(F.lit(1)).alias("positions"),
-                 F.sum(F.col("current_price") * shares).cast("decimal(18,2)").alias("market_value"),
-                 F.sum((F.col("current_price") - F.col("open_price")) * shares)
-                  .cast("decimal(18,2)").alias("day_gain")))
-
-
 def watchlist_summary(price_bars: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Days covered, mean return and best and worst day per watched symbol.
 
@@ -194,13 +184,11 @@ def unpriced_lots(open_lots: DataFrame, price_bars: DataFrame, latest: DataFrame
             .select("lot_id", "portfolio_id", "symbol", "last_bar_date"))
 
 
-def balance_history(lots: DataFrame, price_bars: DataFrame, batch_ids: DataFrame) -> DataFrame:
-    """The balance snapshot as of every batch B in ``batch_ids``.
+def closes_as_of(price_bars: DataFrame, batch_ids: DataFrame) -> DataFrame:
+    """(as_of, symbol, close_price): the latest day's closes known after every batch in ``batch_ids``.
 
-    For B, the bars are those of batches up to B and the latest day is their
-    greatest bar_date.  The per-batch tables here have one row per batch or
-    per (batch, symbol) and grow with time, not with the trade volume, so they
-    are broadcast; each lot probes them in place.
+    For a batch, the bars are those of batches up to it and the latest day is
+    their greatest bar_date.
     """
     b = bars(price_bars)
     per_batch = b.groupBy(F.col("batch_id").alias("bar_batch")).agg(F.max("bar_date").alias("_day"))
@@ -208,11 +196,16 @@ def balance_history(lots: DataFrame, price_bars: DataFrame, batch_ids: DataFrame
     # Latest day seen by each wanted batch: the max over bar batches up to it.
     reach = (wanted.join(F.broadcast(per_batch), F.col("bar_batch") <= F.col("as_of"))
              .groupBy("as_of").agg(F.max("_day").alias("_day")))
-    day_bars = (b.join(F.broadcast(reach), b.bar_date == reach._day)
-                .where(F.col("batch_id") <= F.col("as_of"))
-                .select("as_of", "symbol", "close_price"))
+    return (b.join(F.broadcast(reach), b.bar_date == reach._day)
+            .where(F.col("batch_id") <= F.col("as_of"))
+            .select("as_of", "symbol", "close_price"))
+
+
+def balance_history(lots: DataFrame, price_bars: DataFrame, batch_ids: DataFrame) -> DataFrame:
+    """The balance snapshot as of every batch in ``batch_ids``."""
+    day_bars = closes_as_of(price_bars, batch_ids)
     l = lots.select("portfolio_id", "cust_id", "symbol", "buy_batch", "sell_batch")
-    met = l.join(F.broadcast(day_bars), (l.symbol == day_bars.symbol) & _held_at(day_bars.as_of))
+    met = l.join(day_bars, (l.symbol == day_bars.symbol) & held_at(day_bars.as_of))
     return (met.groupBy(F.col("as_of").alias("batch_id"), "portfolio_id", "cust_id")
             .agg(F.sum(position_value("close_price")).alias("_v"))
             .select("batch_id", "portfolio_id", "cust_id", to_money("_v").alias("balance")))

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lotwise.functions import date_key, half_away, monday_of, norm_symbol, yyyymmdd_to_date
+from lotwise.functions import date_key, half_away, monday_of, norm_symbol, position_value, to_money, yyyymmdd_to_date
 from lotwise.operators import facts as X
+from lotwise.operators.accounts import lots_after, value_by_day
 from lotwise.plans.ledger_reports import LEDGER_CTE_SQL, build, latest_trade_batch
-from lotwise.sources.raw import HISTORY_BATCH, feeds
+from lotwise.sources.raw import HISTORY_BATCH, batch_ids, feeds
 
 
 def _open(spark: SparkSession, root: str) -> DataFrame:
@@ -69,28 +70,31 @@ def top_portfolios_by_balance(spark: SparkSession, root: str, k: int = 100) -> D
                       "portfolio_id", "cust_id", "balance")
 
 
+def _latest_values(spark: SparkSession, root: str) -> DataFrame:
+    """(symbol, value): what one lot of each symbol is worth on the latest day."""
+    return X.latest_bars(feeds(spark, root).price_bars).groupBy("symbol").agg(
+        F.sum(position_value("close_price")).alias("value"))
+
+
 def customer_position_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per customer: open lots, distinct symbols, cost basis and current balance."""
-    lots = _open(spark, root)
-    summary = (lots.groupBy("cust_id", "portfolio_id")
-               .agg(F.count(F.lit(1)).alias("open_lots"),
-                    F.countDistinct("symbol").alias("symbols"),
-                    F.sum(F.col("cost") * 100).cast("decimal(18,2)").alias("cost_basis")))
-    balance = portfolio_balance_fact(spark, root).select("portfolio_id", "balance")
-    return summary.join(balance, "portfolio_id", "left").select(
-        "cust_id", "portfolio_id", "open_lots", "symbols", "cost_basis", "balance")
+    positions = (_open(spark, root).groupBy("cust_id", "portfolio_id", "symbol")
+                 .agg(F.count(F.lit(1)).alias("lots"), F.sum(F.col("cost") * 100).alias("cost")))
+    return (positions.join(_latest_values(spark, root), "symbol", "left").groupBy("cust_id", "portfolio_id")
+            .agg(F.sum("lots").alias("open_lots"), F.count(F.lit(1)).alias("symbols"),
+                 F.sum("cost").cast("decimal(18,2)").alias("cost_basis"),
+                 to_money(F.sum(F.col("lots") * F.col("value"))).alias("balance")))
 
 
 def symbol_exposure(spark: SparkSession, root: str) -> DataFrame:
     """Per held symbol: open lots, holders, cost basis and market value at the latest close."""
-    lots = _open(spark, root)
-    held = (lots.groupBy("symbol")
+    held = (_open(spark, root).groupBy("symbol")
             .agg(F.count(F.lit(1)).alias("open_lots"),
                  F.countDistinct("portfolio_id").alias("holders"),
                  F.sum(F.col("cost") * 100).cast("decimal(18,2)").alias("cost_basis")))
-    valued = (_lot_values(spark, root).groupBy("symbol")
-              .agg(half_away(F.sum("value"), 2).cast("decimal(18,2)").alias("market_value")))
-    return held.join(valued, "symbol", "left").select("symbol", "open_lots", "holders", "cost_basis", "market_value")
+    value = half_away(F.col("open_lots") * F.col("value"), 2).cast("decimal(18,2)")
+    return held.join(_latest_values(spark, root), "symbol", "left").select(
+        "symbol", "open_lots", "holders", "cost_basis", value.alias("market_value"))
 
 
 def portfolio_value_history(spark: SparkSession, root: str) -> DataFrame:
@@ -125,7 +129,8 @@ def watchlist_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def portfolio_value_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Each portfolio's market value and gain per trading day, from the daily value facts."""
-    return X.value_by_day(portfolio_value_history(spark, root))
+    bars = feeds(spark, root).price_bars.where(F.col("batch_id") != HISTORY_BATCH)
+    return value_by_day(lots_after(build(spark, root).lots, batch_ids(bars)), bars)
 
 
 def portfolio_balance_history(spark: SparkSession, root: str) -> DataFrame:

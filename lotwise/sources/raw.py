@@ -41,3 +41,8 @@ def scalar(df: DataFrame, column: str):
     """The value of a one-row, one-column aggregate; only a single value reaches the driver."""
     row = df.select(F.col(column)).first()
     return None if row is None else row[0]
+
+
+def batch_ids(*tables: DataFrame) -> list[int]:
+    """All batch ids of the tables: one value for each week."""
+    return sorted({r.batch_id for t in tables for r in t.select("batch_id").distinct().collect()})
