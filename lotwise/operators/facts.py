@@ -1,10 +1,7 @@
 """Price bars, daily value and watchlist facts, lot values and balances.
 
 Price bars, the watchlist and the listed universe stay the same size however
-many customers and trades there are, while lots grow with the trade log.  So
-bars are the side that gets broadcast, after a row count proves the bound;
-beyond it the joins fall back to shuffles keyed so that no symbol lands whole
-in one task.
+many customers and trades there are, while lots grow with the trade log.
 """
 
 from __future__ import annotations
@@ -24,9 +21,6 @@ from lotwise.functions import (
 )
 from lotwise.sources.raw import HISTORY_BATCH, scalar
 
-# Largest bar table broadcast to every task (about 3,000 symbols x 330 days).
-MAX_BROADCAST_BARS = 2_000_000
-
 
 def bars(price_bars: DataFrame) -> DataFrame:
     """Bars with normalised symbols and the columns facts use."""
@@ -35,13 +29,6 @@ def bars(price_bars: DataFrame) -> DataFrame:
         "open_price", "close_price")
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> tuple[DataFrame, bool]:
-    """Broadcasts ``df`` only when a row count shows it within ``max_rows``."""
-    if df.count() <= max_rows:
-        return F.broadcast(df), True
-    return df, False
-
-
 def daily_returns(price_bars: DataFrame) -> DataFrame:
     """Unrounded return and per-lot money gain of every delivered bar."""
     return price_bars.select(
@@ -111,8 +98,7 @@ def held_at(batch) -> F.Column:
     return (F.col("buy_batch") <= batch) & (F.col("sell_batch").isNull() | (F.col("sell_batch") > batch))
 
 
-def value_history(lots: DataFrame, price_bars: DataFrame,
-                  max_broadcast_bars: int = MAX_BROADCAST_BARS) -> DataFrame:
+def value_history(lots: DataFrame, price_bars: DataFrame) -> DataFrame:
     """Daily value facts: every arriving bar meets every lot of its symbol held when it arrives.
 
     ``lots``: lot_id, portfolio_id, cust_id, symbol, buy_batch, sell_batch
@@ -120,21 +106,14 @@ def value_history(lots: DataFrame, price_bars: DataFrame,
     in batch B meets B's bars and a lot sold in B does not.  The history batch
     yields nothing.
 
-    With bounded bars they are broadcast and each lot probes its symbol's bars
-    in place.  Otherwise each lot is expanded to the batches it is held in (a
-    broadcast of the distinct batch ids) and joined to the bars on (symbol,
-    batch_id), which splits a busy symbol by batch.
+    No join hint is given: Spark broadcasts the bars while their measured size
+    is under its threshold, and beyond it joins by symbol, where adaptive
+    execution splits the lots of a popular symbol over several tasks.
     """
     b = bars(price_bars).where(F.col("batch_id") != HISTORY_BATCH)
     b = b.select("symbol", F.col("batch_id").alias("bar_batch"), *fact_columns(b))
     l = lots.select("portfolio_id", "cust_id", "symbol", "buy_batch", "sell_batch")
-    side, small = bounded_broadcast(b, max_broadcast_bars)
-    if small:
-        met = l.join(side, (l.symbol == side.symbol) & held_at(side.bar_batch)).drop(side.symbol)
-    else:
-        batches = F.broadcast(b.select("bar_batch").distinct())
-        spread = l.join(batches, held_at(batches.bar_batch))
-        met = spread.join(b, ["symbol", "bar_batch"])
+    met = l.join(b, (l.symbol == b.symbol) & held_at(b.bar_batch)).drop(b.symbol)
     return met.select(
         "date_key", "portfolio_id", "cust_id", "symbol",
         F.lit(SHARES_PER_LOT).cast("int").alias("num_shares"),

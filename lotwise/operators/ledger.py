@@ -15,12 +15,12 @@ of 0 and the running minimum of ``net``.  Then
   ``sells + floor``;
 * the n-th effective sell closes the n-th buy.
 
-Pairing the n-th buy with the n-th effective sell is an equi-join on
+Pairing the n-th buy with the n-th effective sell groups on
 ``(cust_id, symbol, n)``, which spreads even one huge group over many tasks.
-The prefix scans run per chunk of a group: a group with more than ``hot_rows``
-rows is split into contiguous transaction-id ranges of about ``chunk_rows``
-rows, each chunk is scanned on its own, and a small second scan over the chunk
-totals supplies each chunk's offsets.  So no task ever holds a hot group whole.
+The prefix scans run per chunk of a group, which covers a fixed span of
+transaction ids and so a bounded number of trades, however ids cluster.  A
+second scan over the chunks' totals supplies each chunk's offsets.  No task
+ever holds a busy group whole, and small and large logs run the same plan.
 """
 
 from __future__ import annotations
@@ -32,10 +32,8 @@ from pyspark.sql import functions as F
 
 from lotwise.functions import norm_action, norm_symbol
 
-# A (customer, symbol) group with more rows than this is scanned in chunks.
-DEFAULT_HOT_ROWS = 1 << 20
-# Target rows per chunk of a hot group.
-DEFAULT_CHUNK_ROWS = 1 << 18
+# Transaction ids that one chunk of a (customer, symbol) group spans.
+CHUNK_IDS = 1 << 20
 # Longest symbol the warehouse stores.
 MAX_SYMBOL_CHARS = 7
 
@@ -93,19 +91,6 @@ def acting_trades(trade_log: DataFrame, stock_info: DataFrame) -> DataFrame:
             .join(F.broadcast(listed_symbols(stock_info)), "symbol", "left_semi"))
 
 
-def _hot_groups(trades: DataFrame, hot_rows: int, chunk_rows: int) -> DataFrame:
-    """Groups with more than ``hot_rows`` rows, with their txn-id range and chunk count.
-
-    There are at most rows / hot_rows of them, so the table is small enough to
-    broadcast whatever the input size.
-    """
-    return (trades.groupBy(*KEY)
-            .agg(F.count(F.lit(1)).alias("_n"), F.min("transaction_id").alias("_lo"),
-                 F.max("transaction_id").alias("_hi"))
-            .where(F.col("_n") > hot_rows)
-            .select(*KEY, "_lo", "_hi", F.ceil(F.col("_n") / F.lit(chunk_rows)).cast("long").alias("_chunks")))
-
-
 def _local_scans(rows: DataFrame, part: list[str]) -> DataFrame:
     """Drops delivered copies and runs the prefix scans inside each window partition."""
     w = Window.partitionBy(*part).orderBy("transaction_id")
@@ -121,54 +106,36 @@ def _local_scans(rows: DataFrame, part: list[str]) -> DataFrame:
 
 
 def _chunk_offsets(scanned: DataFrame) -> DataFrame:
-    """Per chunk of a hot group: net, row count and lowest net of all earlier chunks."""
-    chunks = (scanned.where(F.col("_hot"))
-              .groupBy(*KEY, "_chunk")
+    """Per chunk after a group's first: net, row count and lowest net of all its earlier chunks."""
+    chunks = (scanned.groupBy(*KEY, "_chunk")
               .agg(F.sum("_d").alias("_tot"), F.count(F.lit(1)).alias("_cnt"), F.min("_lnet").alias("_cmin")))
     earlier = Window.partitionBy(*KEY).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     return (chunks
             .withColumn("_off_net", F.coalesce(F.sum("_tot").over(earlier), F.lit(0)))
-            .withColumn("_off_cnt", F.coalesce(F.sum("_cnt").over(earlier), F.lit(0)))
+            .withColumn("_off_cnt", F.sum("_cnt").over(earlier))
             .withColumn("_abs_min", F.col("_off_net") + F.col("_cmin"))
             .withColumn("_off_min", F.min("_abs_min").over(earlier))
+            .where(F.col("_off_cnt").isNotNull())
             .select(*KEY, "_chunk", "_off_net", "_off_cnt", "_off_min"))
 
 
-def classify(trades: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS,
-             chunk_rows: int = DEFAULT_CHUNK_ROWS, rows_bound: int | None = None) -> DataFrame:
+def classify(trades: DataFrame, chunk_ids: int = CHUNK_IDS) -> DataFrame:
     """Every acting trade once, with its place in the ledger of its (customer, symbol).
 
     Input: acting trades (copies allowed) keyed by cust_id and symbol.  Adds
     ``is_buy``, ``is_effective`` (a sell that closed a lot), ``lots_held`` (lots
     open just before the row) and ``seq``: the buy's number among the group's
-    buys, or the effective sell's number among its effective sells.
-
-    One aggregate first checks for hot groups, unless ``rows_bound`` (an upper
-    bound on the input rows) already rules them out.  Without any, the ledger is a
-    single shuffle on (cust_id, symbol) followed by windows, and the output
-    stays partitioned by that key.  With some, those groups are chunked and a
-    broadcast of chunk offsets (bounded by rows / chunk_rows) joins back.
+    buys, or the effective sell's number among its effective sells.  Trades
+    without an id come first.
     """
-    hot = _hot_groups(trades, hot_rows, chunk_rows)
-    if (rows_bound is not None and rows_bound <= hot_rows) or hot.isEmpty():
-        rows = _local_scans(trades, KEY)
-        net, cnt = F.col("_lnet"), F.col("_lcnt")
-        floor_incl = F.least(F.lit(0), F.col("_lmin"))
-        floor_excl = F.least(F.lit(0), F.col("_lmin_prev"))
-    else:
-        span = (F.col("_hi") - F.col("_lo") + 1).cast("double")
-        chunk = F.floor((F.col("transaction_id") - F.col("_lo")).cast("double") / span * F.col("_chunks"))
-        rows = (trades.join(F.broadcast(hot), KEY, "left")
-                .withColumn("_chunk", F.coalesce(chunk.cast("long"), F.lit(0).cast("long")))
-                .withColumn("_hot", F.col("_chunks").isNotNull())
-                .drop("_lo", "_hi", "_chunks"))
-        rows = _local_scans(rows, [*KEY, "_chunk"])
-        rows = rows.join(F.broadcast(_chunk_offsets(rows)), [*KEY, "_chunk"], "left")
-        off_net = F.coalesce(F.col("_off_net"), F.lit(0))
-        net = off_net + F.col("_lnet")
-        cnt = F.coalesce(F.col("_off_cnt"), F.lit(0)) + F.col("_lcnt")
-        floor_incl = F.least(F.lit(0), F.col("_off_min"), off_net + F.col("_lmin"))
-        floor_excl = F.least(F.lit(0), F.col("_off_min"), off_net + F.col("_lmin_prev"))
+    chunk = F.coalesce(F.floor(F.col("transaction_id") / chunk_ids), F.lit(-1 << 62))
+    rows = _local_scans(trades.withColumn("_chunk", chunk), [*KEY, "_chunk"])
+    rows = rows.join(_chunk_offsets(rows), [*KEY, "_chunk"], "left")
+    off_net = F.coalesce(F.col("_off_net"), F.lit(0))
+    net = off_net + F.col("_lnet")
+    cnt = F.coalesce(F.col("_off_cnt"), F.lit(0)) + F.col("_lcnt")
+    floor_incl = F.least(F.lit(0), F.col("_off_min"), off_net + F.col("_lmin"))
+    floor_excl = F.least(F.lit(0), F.col("_off_min"), off_net + F.col("_lmin_prev"))
 
     is_buy = F.col("_d") == 1
     effective = ~is_buy & (floor_incl == floor_excl)
@@ -188,8 +155,7 @@ def pair_lots(classified: DataFrame) -> DataFrame:
 
     The n-th buy and the n-th effective sell of a group share the key
     (cust_id, symbol, n); a grouped aggregate puts them in one row.  Each key
-    holds one buy and at most one sell, so no group is large, and when the
-    ledger is already partitioned by (cust_id, symbol) no shuffle is added.
+    holds one buy and at most one sell, so no group is large.
     """
     buy = F.col("is_buy")
     sell = ~F.col("is_buy")
@@ -224,8 +190,7 @@ class Ledger:
 
 
 def build_ledger(trade_log: DataFrame, stock_info: DataFrame, customer_info: DataFrame,
-                 customer_portfolio: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS,
-                 chunk_rows: int = DEFAULT_CHUNK_ROWS) -> Ledger:
+                 customer_portfolio: DataFrame, chunk_ids: int = CHUNK_IDS) -> Ledger:
     """Runs the ledger over a raw trade log.
 
     Groups are (cust_id, symbol): for the customers the ledger can place, who
@@ -234,17 +199,13 @@ def build_ledger(trade_log: DataFrame, stock_info: DataFrame, customer_info: Dat
     cannot change any other group; it lets the portfolio join run on the
     smaller matched output instead of on every trade.
     """
-    # Counting raw rows reads only Parquet metadata; when the whole log fits
-    # under hot_rows no group can be hot and the hot-group pass is skipped.
-    classified = classify(acting_trades(trade_log, stock_info), hot_rows, chunk_rows,
-                          rows_bound=trade_log.count())
+    classified = classify(acting_trades(trade_log, stock_info), chunk_ids)
     owners = single_portfolios(customer_info, customer_portfolio)
     return Ledger(trades=classified.join(owners, "cust_id"),
                   lots=pair_lots(classified).join(owners, "cust_id"))
 
 
-def apply_to_holdings(open_lots: DataFrame, batch_trades: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS,
-                      chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+def apply_to_holdings(open_lots: DataFrame, batch_trades: DataFrame, chunk_ids: int = CHUNK_IDS) -> DataFrame:
     """Applies acting trades that all arrive after ``open_lots`` to those holdings.
 
     ``open_lots`` (lot_id, cust_id, symbol, cost, transaction_date, buy_batch)
@@ -257,7 +218,7 @@ def apply_to_holdings(open_lots: DataFrame, batch_trades: DataFrame, hot_rows: i
         F.col("cost").cast("decimal(10,2)").alias("price"),
         F.col("transaction_date").alias("action_date"), F.col("buy_batch").alias("batch_id"))
     fresh = batch_trades.select("transaction_id", *KEY, "action_type", "price", "action_date", "batch_id")
-    return pair_lots(classify(earlier.unionByName(fresh), hot_rows, chunk_rows))
+    return pair_lots(classify(earlier.unionByName(fresh), chunk_ids))
 
 
 def open_lots_of(lots: DataFrame) -> DataFrame:

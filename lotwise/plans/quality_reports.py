@@ -9,8 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.operators import dimensions as D
+from lotwise.operators import facts as X
 from lotwise.operators import quality as Q
-from lotwise.plans import market, ratings
+from lotwise.operators import ratings as R
+from lotwise.operators.ledger import listed_symbols
+from lotwise.plans.ledger_reports import build
 from lotwise.session import scratch_root
 from lotwise.sources.raw import RAW_TABLES, feeds
 from lotwise.sources.warehouse import Warehouse
@@ -74,26 +77,26 @@ def check_fact_references(spark: SparkSession, root: str, start: date = D.DEFAUL
     """Fact rows whose date, portfolio, customer or symbol is missing from its dimension."""
     f = feeds(spark, root)
     dims = {
-        "date_key": D.date_dim(spark, start, stop).select(F.col("date_key").alias("_ref")),
-        "portfolio_id": D.portfolio_dim(f.customer_portfolio, f.customer_info).select(
-            F.col("portfolio_id").alias("_ref")),
-        "cust_id": D.customer_dim(f.customer_info).select(F.col("cust_id").alias("_ref")),
-        "symbol": D.stock_dim(f.stock_info).select(F.col("symbol").alias("_ref")).distinct(),
+        "date_key": D.date_dim(spark, start, stop),
+        "portfolio_id": D.portfolio_dim(f.customer_portfolio, f.customer_info),
+        "cust_id": D.customer_dim(f.customer_info),
+        "symbol": D.stock_dim(f.stock_info),
     }
+    # The lots are written once, so that three facts share one run of the ledger.
+    lots = Warehouse(spark, scratch_root(spark)).written(build(spark, root).lots, "lots")
+    held = lots.where(F.col("sell_transaction_id").isNull())
+    rated = R.listed_ratings(f.analyst_ratings, listed_symbols(f.stock_info))
     facts = {
-        "portfolio_value_fact": market.portfolio_value_history(spark, root),
-        "watchlist_fact": market.watchlist_fact(spark, root),
-        "portfolio_balance_fact": market.portfolio_balance_fact(spark, root),
-        "recommendation_fact": ratings.recommendation_fact(spark, root),
+        "portfolio_value_fact": X.value_history(lots, f.price_bars),
+        "watchlist_fact": X.watchlist_facts(f.price_bars, f.watchlist),
+        "portfolio_balance_fact": X.portfolio_balances(X.lot_values(held, X.latest_bars(f.price_bars))),
+        "recommendation_fact": R.recommendation_facts(held, R.latest_recommendations(rated)),
     }
-    parts = []
-    for fact, df in facts.items():
-        for column, keys in dims.items():
-            if column not in df.columns:
-                continue
-            values = (df.select(F.col(column).alias("_ref")).where(F.col("_ref").isNotNull())
-                      .groupBy("_ref").agg(F.count(F.lit(1)).alias("rows")))
-            parts.append(values.join(keys, "_ref", "left_anti").select(
-                F.lit(fact).alias("fact_table"), F.lit(column).alias("column_name"),
-                F.col("_ref").cast("string").alias("bad_value"), "rows"))
-    return reduce(DataFrame.unionByName, parts)
+    reference = lambda c: F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("bad_value"))
+    used = [df.select(F.lit(fact).alias("fact_table"), F.inline(F.array(*[reference(c) for c in dims if c in df.columns])))
+            for fact, df in facts.items()]
+    known = [df.select(reference(c).alias("r")).select("r.*") for c, df in dims.items()]
+    return (reduce(DataFrame.unionByName, used).where(F.col("bad_value").isNotNull())
+            .groupBy("fact_table", "column_name", "bad_value").agg(F.count(F.lit(1)).alias("rows"))
+            .join(reduce(DataFrame.unionByName, known), ["column_name", "bad_value"], "left_anti")
+            .select("fact_table", "column_name", "bad_value", "rows"))

@@ -18,13 +18,13 @@ def _feeds(spark, rows, customers, symbols=("AAA", "BBB")):
     return log, stocks, cust, ports
 
 
-@pytest.mark.parametrize("hot_rows,chunk_rows", [(1 << 20, 1 << 18), (4, 3), (1, 1)])
-def test_ledger_matches_queue(spark, hot_rows, chunk_rows):
+@pytest.mark.parametrize("chunk_ids", [L.CHUNK_IDS, 9, 1])
+def test_ledger_matches_queue(spark, chunk_ids):
     customers = 120
     rows = random_log(7, customers)
     rows += rows[::17]  # redelivered copies
     log, stocks, cust, ports = _feeds(spark, rows, customers)
-    led = L.build_ledger(log, stocks, cust, ports, hot_rows=hot_rows, chunk_rows=chunk_rows)
+    led = L.build_ledger(log, stocks, cust, ports, chunk_ids=chunk_ids)
     lots = led.lots.collect()
     sells = led.trades.where(~F.col("is_buy")).collect()
     opened, closed, held = queue_model(rows)
@@ -35,6 +35,16 @@ def test_ledger_matches_queue(spark, hot_rows, chunk_rows):
     assert all(r.portfolio_id == r.cust_id + 500 for r in lots)
 
 
+def test_busy_customer_with_clustered_ids_matches_queue(spark):
+    """One customer trades one symbol 3,000 times; most ids lie close together, a few far away."""
+    rows = [(t if i < 2900 else t + (i << 32), b, c, s, a, p, d)
+            for i, (t, b, c, s, a, p, d) in enumerate(random_log(3, 1, ("AAA",), (3000, 3000)))]
+    log, stocks, cust, ports = _feeds(spark, rows, 1)
+    opened, closed, _ = queue_model(rows)
+    lots = L.build_ledger(log, stocks, cust, ports, chunk_ids=500).lots.collect()
+    assert {r.lot_id: r.sell_transaction_id for r in lots} == closed | dict.fromkeys(opened)
+
+
 def test_sell_buy_buy_sell_closes_first_buy(spark):
     rows = [(1, 20240101, 1, "AAA", "sell", 9, None), (2, 20240101, 1, "AAA", "buy", 10, None),
             (3, 20240101, 1, "AAA", "buy", 11, None), (4, 20240101, 1, "AAA", "sell", 12, None)]
