@@ -98,15 +98,19 @@ def run_cycle(spark: SparkSession, root: str, wh: Warehouse, batch: int) -> None
     wh.append_batches(typed, "transactions")
     owners = L.single_portfolios(f.customer_info, f.customer_portfolio)
     held = open_lots_table(wh).join(owners, "portfolio_id")
-    lots = (L.apply_to_holdings(held, L.acting_trades(trades, f.stock_info))
-            .join(owners, "cust_id"))
+    acting = L.acting_trades(trades, f.stock_info)
+    # Only holdings that the new trades can change are matched; all others stay as they are.
+    traded = acting.select(*L.KEY).distinct()
+    lots = L.apply_to_holdings(held.join(traded, L.KEY, "left_semi"), acting).join(owners, "cust_id")
     # The cycle's lots are staged once, so the ledger runs once; the open
     # lots and the newly closed lots are both read from the staged table.
     staged = wh.path(f"_cycle_lots/upto={batch}")
     lots.write.mode("overwrite").parquet(staged)
     lots = spark.read.parquet(staged)
     version = state["open_lots_version"] + 1
-    L.open_lots_of(lots).write.mode("overwrite").parquet(wh.version_path("open_lots", version))
+    still_open = L.open_lots_of(lots)
+    untouched = held.join(traded, L.KEY, "left_anti").select(*still_open.columns)
+    untouched.unionByName(still_open).write.mode("overwrite").parquet(wh.version_path("open_lots", version))
     closed = L.closed_lots_of(lots).where(F.col("sell_batch") > last)
     wh.append_batches(closed, "closed_lots", "sell_batch")
 
