@@ -26,8 +26,10 @@ CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 #: What an identifier of unknown form looks like: a long token with a digit.
 VALUE = re.compile(r"(?<![A-Za-z0-9_+/@.-])(?=[A-Za-z_+/@.-]{0,64}[0-9])[A-Za-z0-9_+/@.-]{8,256}(?![A-Za-z0-9_+/@.-])")
-#: Forms of access keys that are certain enough to learn from.
-SEED_KEY = re.compile(r"(?=[0-9a-f]*[a-f])(?=[0-9a-f]*[0-9])[0-9a-f]{32,}|AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}")
+MARKS = "_+/@.-"
+#: Forms of access keys that are certain wherever they stand.
+SEED_KEY = re.compile(r"(?<![A-Za-z0-9])(?:(?=[0-9a-f]*[a-f])(?=[0-9a-f]*[0-9])[0-9a-f]{32,}|AKIA[0-9A-Z]{16}"
+                      r"|gh[pousr]_[A-Za-z0-9]{36})(?![A-Za-z0-9])")
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -70,15 +72,27 @@ def _context(text: str, start: int) -> str:
     return " ".join(words[-3 if attached else -2 :])
 
 
-def _values(text: str, formed: list[tuple[int, int, int]]) -> list[tuple[str, str, int, int, bool]]:
-    """(context, value, start, end, known) of everything that may be an identifier."""
+def _values(text: str, formed: list[tuple[int, int, int]]) -> list[tuple[str, str, int | None, int | None, bool]]:
+    """(context, value, start, end, known) of everything that may be an identifier.
+
+    Well-formed identifiers have no start and end here, as they need no discovery. A value is
+    compared without the marks around it, so that it is the same in the middle and at the end of a
+    sentence.
+    """
+    keys = {(m.start(), m.end()) for m in SEED_KEY.finditer(text)}
+    found = [(_context(text, s), text[s:e], s, e, True) for s, e in sorted(keys)]
     if not DIGIT.search(text):
-        return []
-    found = [(_context(text, s), text[s:e].lower(), s, e, True) for s, _, e in formed]
+        return found
+    found += [(_context(text, s), text[s:e].lower(), None, None, True) for s, _, e in formed]
+    at, covered = 0, 0
     for m in VALUE.finditer(text):
-        if not any(s < m.end() and m.start() < e for s, _, e in formed):
-            found.append((_context(text, m.start()), m[0], m.start(), m.end(), bool(SEED_KEY.fullmatch(m[0]))))
-    return [v for v in found if v[0]]
+        start, end = m.start(), m.start() + len(m[0].rstrip("."))
+        while at < len(formed) and formed[at][0] < end:
+            covered = max(covered, formed[at][2])
+            at += 1
+        if covered <= start and (start, end) not in keys:
+            found.append((_context(text, start), m[0].strip(MARKS), start, end, False))
+    return found
 
 
 SPANS = pa.list_(pa.struct([("start", pa.int64()), ("kind", pa.int32()), ("end", pa.int64())]))
@@ -97,7 +111,7 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def discovered(graph: DataFrame, rounds: int = ROUNDS) -> DataFrame:
-    """The contexts to trust, from (context, value, known) edges.
+    """The values that follow trusted contexts, from (context, value, known) edges.
 
     Each round scores every context by the share of its values that are known identifiers, then
     counts all values of trusted contexts as known, which may raise other contexts.
@@ -107,10 +121,10 @@ def discovered(graph: DataFrame, rounds: int = ROUNDS) -> DataFrame:
         known = F.count_if("known")
         trusted = graph.groupBy("context").agg(known.alias("n"), (known / F.count("*")).alias("confidence")).where(
             (F.col("n") >= MIN_KNOWN_VALUES) & (F.col("confidence") >= MIN_CONFIDENCE)).select("context")
-        found = graph.join(trusted, "context", "left_semi").select("value").distinct().withColumn("found", F.lit(True))
-        graph = saved(graph.join(found, "value", "left").select(
+        values = saved(graph.join(trusted, "context", "left_semi").select("value").distinct())
+        graph = saved(graph.join(values.withColumn("found", F.lit(True)), "value", "left").select(
             "context", "value", (F.col("known") | F.coalesce("found", F.lit(False))).alias("known")))
-    return trusted
+    return values
 
 
 def find_identifiers(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -118,8 +132,9 @@ def find_identifiers(docs: DataFrame, key: str = "doc_id", text: str = "text") -
 
     ``formed`` has the emails, IPv4 addresses, payment cards and phone numbers that pass their
     checks. These and well-known forms of access keys are seeds: the words before them become
-    patterns, and patterns that mostly precede known identifiers reveal others, which ``found``
-    lists as keys (kind 4 in ``KINDS``).
+    patterns, and patterns that mostly precede known identifiers reveal others. ``found`` lists as
+    keys (kind 4 in ``KINDS``) all access keys of well-known form and every place of the revealed
+    values, whatever stands before them. Its spans may overlap each other and those of ``formed``.
 
     The key must be unique. A null text has no spans; other columns are ignored.
     """
@@ -127,10 +142,11 @@ def find_identifiers(docs: DataFrame, key: str = "doc_id", text: str = "text") -
     kind = docs.schema["doc"].dataType.simpleString()
     scanned = saved(docs.mapInArrow(_scan, f"""doc {kind}, formed array<struct<start:long,kind:int,end:long>>,
         candidates array<struct<context:string,value:string,start:long,end:long,known:boolean>>"""))
-    values = scanned.select("doc", "formed", F.inline("candidates"))
-    trusted = discovered(values.select("context", "value", "known"))
-    inside = F.exists("formed", lambda f: (f["start"] < F.col("end")) & (F.col("start") < f["end"]))
-    new = values.where(~inside).join(trusted, "context", "left_semi").groupBy("doc").agg(
+    values = scanned.select("doc", F.inline("candidates"))
+    revealed = discovered(values.where("context != ''").select("context", "value", "known"))
+    placed = values.where("start is not null")
+    new = placed.where("known").unionByName(placed.where("not known").join(revealed, "value", "left_semi").select(
+        placed.columns)).groupBy("doc").agg(
         F.sort_array(F.collect_set(F.struct("start", F.lit(4).alias("kind"), "end"))).alias("found"))
     empty = F.array().cast("array<struct<start:long,kind:int,end:long>>")
     return scanned.drop("candidates").join(new, "doc", "left").select(

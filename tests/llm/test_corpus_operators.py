@@ -133,6 +133,19 @@ def test_identifiers_and_the_patterns_before_them(spark):
     assert (redacted[11], redacted[12], redacted[13]) == (None, "", texts[13])
 
 
+def test_keys_are_found_whatever_stands_before_them(spark):
+    # All keys are made up for the test.
+    aws, git, new = "AKIA" + "QWERTYUIOPASDFGH", "ghp_" + "a1B2" * 9, "Zq-99-new-form"
+    texts = [f"filler access id = {i:040x}a1 end" for i in range(0xABCDE0, 0xABCDE8)] + [
+        f"filler access id = {new} end", f"{aws} came first", f"someone once pasted {git}.", f"{new} again, and later {new}.",
+        f"see https://host.example/{'0a' * 20}/file"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    redacted = {r.doc_id: r.text for r in identifiers.redact(docs).collect()}
+    assert [redacted[i] for i in range(8, 13)] == [
+        "filler access id = <key> end", "<key> came first", "someone once pasted <key>.", "<key> again, and later <key>.",
+        "see https://host.example/<key>/file"]
+
+
 def test_shards_match_the_mixture(docs):
     rows = shards.interleave(docs, shards=4).collect()
     assert sorted(r.doc_id for r in rows) == list(range(len(TEXTS)))
