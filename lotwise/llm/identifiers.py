@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from hashlib import sha256
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -24,8 +25,10 @@ DIGIT = re.compile(r"[0-9]")
 IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-#: What an identifier of unknown form looks like: a long token with a digit.
-VALUE = re.compile(r"(?<![A-Za-z0-9_+/@.-])(?=[A-Za-z_+/@.-]{0,64}[0-9])[A-Za-z0-9_+/@.-]{8,256}(?![A-Za-z0-9_+/@.-])")
+#: What an identifier of unknown form looks like: a long token; those without a digit are left out.
+VALUE = re.compile(r"[A-Za-z0-9_+/@.-]{8,}")
+#: Longer values are compared by their digest, so that the pattern graph stays small.
+MAX_PLAIN_VALUE = 64
 MARKS = "_+/@.-"
 #: Forms of access keys that are certain wherever they stand.
 SEED_KEY = re.compile(r"(?<![A-Za-z0-9])(?:(?=[0-9a-f]*[a-f])(?=[0-9a-f]*[0-9])[0-9a-f]{32,}|AKIA[0-9A-Z]{16}"
@@ -72,6 +75,12 @@ def _context(text: str, start: int) -> str:
     return " ".join(words[-3 if attached else -2 :])
 
 
+def _compared(value: str) -> str:
+    """The value without the marks around it; a long one's digest, with a mark that no value has."""
+    value = value.strip(MARKS)
+    return value if len(value) <= MAX_PLAIN_VALUE else "#" + sha256(value.encode()).hexdigest()
+
+
 def _values(text: str, formed: list[tuple[int, int, int]]) -> list[tuple[str, str, int | None, int | None, bool]]:
     """(context, value, start, end, known) of everything that may be an identifier.
 
@@ -80,18 +89,20 @@ def _values(text: str, formed: list[tuple[int, int, int]]) -> list[tuple[str, st
     sentence.
     """
     keys = {(m.start(), m.end()) for m in SEED_KEY.finditer(text)}
-    found = [(_context(text, s), text[s:e], s, e, True) for s, e in sorted(keys)]
+    found = [(_context(text, s), _compared(text[s:e]), s, e, True) for s, e in sorted(keys)]
     if not DIGIT.search(text):
         return found
     found += [(_context(text, s), text[s:e].lower(), None, None, True) for s, _, e in formed]
     at, covered = 0, 0
     for m in VALUE.finditer(text):
+        if not DIGIT.search(m[0]):
+            continue
         start, end = m.start(), m.start() + len(m[0].rstrip("."))
         while at < len(formed) and formed[at][0] < end:
             covered = max(covered, formed[at][2])
             at += 1
         if covered <= start and (start, end) not in keys:
-            found.append((_context(text, start), m[0].strip(MARKS), start, end, False))
+            found.append((_context(text, start), _compared(m[0]), start, end, False))
     return found
 
 

@@ -146,6 +146,15 @@ def test_keys_are_found_whatever_stands_before_them(spark):
         "see https://host.example/<key>/file"]
 
 
+def test_long_secrets_are_found(spark):
+    # All keys and tokens are made up for the test.
+    long = [".".join(["eyJ" + "aBcD" * 30, "eyJ" + "xYz7" * 150, "Qw3" * 20]), "a" * 100 + "-7-" + "b" * 100_000]
+    texts = [f"filler token = {i:040x}a1 end" for i in range(0xABCDE0, 0xABCDE8)] + [f"filler token = {t} end" for t in long]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    redacted = {r.doc_id: r.text for r in identifiers.redact(docs).collect()}
+    assert (redacted[8], redacted[9]) == ("filler token = <key> end",) * 2
+
+
 def test_shards_match_the_mixture(docs):
     rows = shards.interleave(docs, shards=4).collect()
     assert sorted(r.doc_id for r in rows) == list(range(len(TEXTS)))
