@@ -14,7 +14,6 @@ from lotwise.llm.hashing import chunks
 from lotwise.llm.storage import saved
 
 KINDS = ("email", "ip", "card", "phone", "key")
-ROUNDS = 3
 #: A pattern is trusted once this many known identifiers, and this share of all its values, follow it.
 MIN_KNOWN_VALUES = 5
 MIN_CONFIDENCE = 0.6
@@ -90,9 +89,9 @@ def _values(text: str, formed: list[tuple[int, int, int]]) -> list[tuple[str, st
     """
     keys = {(m.start(), m.end()) for m in SEED_KEY.finditer(text)}
     found = [(_context(text, s), _compared(text[s:e]), s, e, True) for s, e in sorted(keys)]
+    found += [(_context(text, s), text[s:e].lower(), None, None, True) for s, _, e in formed]
     if not DIGIT.search(text):
         return found
-    found += [(_context(text, s), text[s:e].lower(), None, None, True) for s, _, e in formed]
     at, covered = 0, 0
     for m in VALUE.finditer(text):
         if not DIGIT.search(m[0]):
@@ -121,21 +120,26 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          names=["doc", "formed", "candidates"])
 
 
-def discovered(graph: DataFrame, rounds: int = ROUNDS) -> DataFrame:
+def discovered(graph: DataFrame) -> DataFrame:
     """The values that follow trusted contexts, from (context, value, known) edges.
 
     Each round scores every context by the share of its values that are known identifiers, then
-    counts all values of trusted contexts as known, which may raise other contexts.
+    counts all values of trusted contexts as known, which may raise other contexts. A trusted
+    context stays trusted, so the rounds end when their number no longer grows.
     """
     graph = saved(graph.groupBy("context", "value").agg(F.max("known").alias("known")))
-    for _ in range(rounds):
+    values, before = graph.where(F.lit(False)).select("value"), 0
+    while True:
         known = F.count_if("known")
-        trusted = graph.groupBy("context").agg(known.alias("n"), (known / F.count("*")).alias("confidence")).where(
-            (F.col("n") >= MIN_KNOWN_VALUES) & (F.col("confidence") >= MIN_CONFIDENCE)).select("context")
+        trusted = saved(graph.groupBy("context").agg(known.alias("n"), (known / F.count("*")).alias("confidence")).where(
+            (F.col("n") >= MIN_KNOWN_VALUES) & (F.col("confidence") >= MIN_CONFIDENCE)).select("context"))
+        now = trusted.count()
+        if now == before:
+            return values
+        before = now
         values = saved(graph.join(trusted, "context", "left_semi").select("value").distinct())
         graph = saved(graph.join(values.withColumn("found", F.lit(True)), "value", "left").select(
             "context", "value", (F.col("known") | F.coalesce("found", F.lit(False))).alias("known")))
-    return values
 
 
 def find_identifiers(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

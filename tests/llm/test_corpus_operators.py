@@ -155,6 +155,26 @@ def test_long_secrets_are_found(spark):
     assert (redacted[8], redacted[9]) == ("filler token = <key> end",) * 2
 
 
+def test_patterns_are_scored_over_all_texts(spark):
+    # All addresses and ids are made up for the test.
+    letters = "abcdefghij"
+    texts = [f"please contact me: {a}{b}@mail.example" for a in letters for b in letters] + [
+        f"please contact me: member-{i:04}" for i in range(10)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    redacted = {r.doc_id: r.text for r in identifiers.redact(docs).collect()}
+    assert {redacted[i] for i in range(100, 110)} == {"please contact me: <key>"}
+
+
+def test_patterns_that_lead_to_one_another_are_followed_to_the_end(spark):
+    rows, before = [], [(f"seed-{i}", True) for i in range(6)]
+    for step in range(6):  # two thirds of a step's values are known only once the step before is trusted
+        new = [(f"new-{step}-{i}", False) for i in range(6)]
+        rows += [(f"step {step}", *v) for v in [(f"own-{step}-{i}", True) for i in range(6)] + before + new]
+        before = new
+    found = {r.value for r in identifiers.discovered(spark.createDataFrame(rows, "context string, value string, known boolean")).collect()}
+    assert found == {value for _, value, _ in rows}
+
+
 def test_shards_match_the_mixture(docs):
     rows = shards.interleave(docs, shards=4).collect()
     assert sorted(r.doc_id for r in rows) == list(range(len(TEXTS)))
