@@ -1,24 +1,32 @@
-"""From raw documents to packed training sequences, one written table after another."""
+"""From raw documents to packed training sequences, one written table after another.
+
+Document ids may be null or repeated, so the first stage gives every row a key of its own,
+``row_id``, by which the later ones group and join.
+"""
 
 from __future__ import annotations
 
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lotwise.llm import contamination, identifiers, near_copies, packing, quality
 from lotwise.llm.storage import saved
 
 
 def drop_poor_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that pass the quality rules."""
+    """Keep the documents that pass the quality rules, and number the rows."""
+    docs = docs.withColumn("row_id", F.monotonically_increasing_id())
     return quality.judge(docs).where("kept").select(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies, keep the document with the smallest id."""
-    groups = near_copies.near_copies(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    """Of each group of near copies, keep one row: the first by document id, null ids last."""
+    groups = near_copies.near_copies(docs, "row_id").join(docs.select("row_id", "doc_id"), "row_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_id")
+    kept = groups.groupBy("component_id").agg(F.min(order)["row_id"].alias("row_id"))
+    return docs.join(kept, "row_id", "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,7 +36,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def redact_identifiers(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data in the texts by its kind."""
-    return identifiers.redact(docs)
+    return identifiers.redact(docs, "row_id")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

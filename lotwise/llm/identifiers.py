@@ -116,8 +116,8 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         formed = [formed_identifiers(t) for t in texts]
         values = [_values(t, f) for t, f in zip(texts, formed)]
         named = lambda rows, kind: pa.array([[dict(zip(kind.value_type.names, x)) for x in r] for r in rows], kind)
-        yield pa.RecordBatch.from_arrays([batch.column("doc"), named(formed, SPANS), named(values, VALUES)],
-                                         names=["doc", "formed", "candidates"])
+        yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("doc"), named(formed, SPANS),
+                                          named(values, VALUES)], names=["row", "doc", "formed", "candidates"])
 
 
 def discovered(graph: DataFrame) -> DataFrame:
@@ -151,25 +151,29 @@ def find_identifiers(docs: DataFrame, key: str = "doc_id", text: str = "text") -
     keys (kind 4 in ``KINDS``) all access keys of well-known form and every place of the revealed
     values, whatever stands before them. Its spans may overlap each other and those of ``formed``.
 
-    The key must be unique. A null text has no spans; other columns are ignored.
+    Rows with equal or null keys are searched one by one. A null text has no spans; other columns
+    are ignored.
     """
-    docs = docs.select(F.col(key).alias("doc"), F.col(text).alias("text"))
+    docs = docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("doc"), F.col(text).alias("text"))
     kind = docs.schema["doc"].dataType.simpleString()
-    scanned = saved(docs.mapInArrow(_scan, f"""doc {kind}, formed array<struct<start:long,kind:int,end:long>>,
+    scanned = saved(docs.mapInArrow(_scan, f"""row long, doc {kind}, formed array<struct<start:long,kind:int,end:long>>,
         candidates array<struct<context:string,value:string,start:long,end:long,known:boolean>>"""))
-    values = scanned.select("doc", F.inline("candidates"))
+    values = scanned.select("row", F.inline("candidates"))
     revealed = discovered(values.where("context != ''").select("context", "value", "known"))
     placed = values.where("start is not null")
     new = placed.where("known").unionByName(placed.where("not known").join(revealed, "value", "left_semi").select(
-        placed.columns)).groupBy("doc").agg(
+        placed.columns)).groupBy("row").agg(
         F.sort_array(F.collect_set(F.struct("start", F.lit(4).alias("kind"), "end"))).alias("found"))
     empty = F.array().cast("array<struct<start:long,kind:int,end:long>>")
-    return scanned.drop("candidates").join(new, "doc", "left").select(
+    return scanned.drop("candidates").join(new, "row", "left").select(
         F.col("doc").alias(key), "formed", F.coalesce("found", empty).alias("found"))
 
 
 def redact(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Replace every identifier in the text by its kind, such as ``<email>``; all columns and rows stay."""
+    """Replace every identifier in the text by its kind, such as ``<email>``; all columns and rows stay.
+
+    The key must be unique and not null.
+    """
     spans = find_identifiers(docs, key, text).select(F.col(key).alias("_key"), F.concat("formed", "found").alias("_spans"))
     spans = spans.where(F.size("_spans") > 0)
     at = docs.columns.index(text)
