@@ -1,9 +1,9 @@
-"""Removal of long word passages that an earlier text already has, by compacting a De Bruijn graph.
+"""Removal of long word passages that an earlier text already has, by hashed stretches of words.
 
-The graph's edges are the runs of ``span`` consecutive words. A stretch of consecutive edges in one
-document is a path. Paths that repeat as a whole compact to one row with its first source
-coordinate; only where paths branch (the same anchor in different surroundings) are single edges
-compared, and edges that follow one another join into spans again.
+An edge is a run of ``span`` consecutive words, a path a stretch of edges with the same anchor in
+one document. Paths that repeat as a whole are found by the hash of their content; only where the
+same anchor has different surroundings are single edges compared, and edges that follow one
+another join into spans again.
 """
 
 from __future__ import annotations
