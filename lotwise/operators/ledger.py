@@ -205,20 +205,31 @@ def build_ledger(trade_log: DataFrame, stock_info: DataFrame, customer_info: Dat
                   lots=pair_lots(classified).join(owners, "cust_id"))
 
 
-def apply_to_holdings(open_lots: DataFrame, batch_trades: DataFrame, chunk_ids: int = CHUNK_IDS) -> DataFrame:
-    """Applies acting trades that all arrive after ``open_lots`` to those holdings.
+def late_pairs(known: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The (cust_id, symbol) pairs with a fresh trade that belongs before a known one, or repeats it.
+
+    Such a trade can change which sell closed which lot, so its pair has to be matched again from
+    the first trade on. Both inputs are acting trades.
+    """
+    first = fresh.groupBy(*KEY).agg(F.min("transaction_id").alias("_first"))
+    return known.join(first, KEY).where(F.col("transaction_id") >= F.col("_first")).select(*KEY).distinct()
+
+
+def apply_to_holdings(open_lots: DataFrame, trades: DataFrame, chunk_ids: int = CHUNK_IDS) -> DataFrame:
+    """Applies acting trades to holdings from before all of them.
 
     ``open_lots`` (lot_id, cust_id, symbol, cost, transaction_date, buy_batch)
     re-enter the ledger as the earlier buys they were, so first in first out
-    carries over batch boundaries.  Returns every resulting lot in the shape of
-    :func:`pair_lots`.
+    carries over batch boundaries.  For a pair of :func:`late_pairs`, ``trades``
+    must hold all its trades and ``open_lots`` none.  Returns every resulting
+    lot in the shape of :func:`pair_lots`.
     """
     earlier = open_lots.select(
         F.col("lot_id").alias("transaction_id"), *KEY, F.lit("buy").alias("action_type"),
         F.col("cost").cast("decimal(10,2)").alias("price"),
         F.col("transaction_date").alias("action_date"), F.col("buy_batch").alias("batch_id"))
-    fresh = batch_trades.select("transaction_id", *KEY, "action_type", "price", "action_date", "batch_id")
-    return pair_lots(classify(earlier.unionByName(fresh), chunk_ids))
+    trades = trades.select("transaction_id", *KEY, "action_type", "price", "action_date", "batch_id")
+    return pair_lots(classify(earlier.unionByName(trades), chunk_ids))
 
 
 def open_lots_of(lots: DataFrame) -> DataFrame:

@@ -117,35 +117,6 @@ def portfolio_realized_pnl(spark: SparkSession, root: str) -> DataFrame:
                  F.sum("gain").cast("decimal(18,2)").alias("realized_gain")))
 
 
-def apply_transactions(spark: SparkSession, root: str, batch: int | None = None) -> DataFrame:
-    """Applies one weekly batch to the holdings left by all earlier batches.
-
-    The holdings before the batch come from the ledger of earlier batches;
-    the batch's trades are then applied incrementally on top of them, the way
-    a weekly load does.  Default batch: the latest one.
-    """
-    f = feeds(spark, root)
-    if batch is None:
-        batch = latest_trade_batch(spark, root)
-    before = build(spark, root, max_batch=batch - 1).lots.where(F.col("sell_transaction_id").isNull())
-    fresh = L.acting_trades(f.trade_log.where(F.col("batch_id") == batch), f.stock_info)
-    return incremental_lot_states(before, fresh, L.single_portfolios(f.customer_info, f.customer_portfolio), batch)
-
-
-def incremental_lot_states(open_before: DataFrame, fresh: DataFrame, owners: DataFrame, batch: int) -> DataFrame:
-    """Open lots after ``batch`` ('open') and the lots it closed ('closed')."""
-    return lot_states(L.apply_to_holdings(open_before, fresh).join(owners, "cust_id"), batch)
-
-
-def lot_states(lots: DataFrame, batch: int) -> DataFrame:
-    """The lots open after ``batch`` and those it closed, with their state."""
-    closed_now = F.col("sell_batch") == batch
-    return (lots.where(F.col("sell_transaction_id").isNull() | closed_now)
-            .select("lot_id", "portfolio_id", "symbol",
-                    F.when(closed_now, "closed").otherwise("open").alias("state"),
-                    "cost", "sale_price", "buy_batch", "sell_batch"))
-
-
 def late_trades(spark: SparkSession, root: str) -> DataFrame:
     """Trades dated before the Monday of the batch that delivered them."""
     t = feeds(spark, root).trade_log.where(F.col("action_date").isNotNull())

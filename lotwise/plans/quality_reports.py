@@ -87,7 +87,7 @@ def check_fact_references(spark: SparkSession, root: str, start: date = D.DEFAUL
     held = lots.where(F.col("sell_transaction_id").isNull())
     rated = R.listed_ratings(f.analyst_ratings, listed_symbols(f.stock_info))
     facts = {
-        "portfolio_value_fact": X.value_history(lots, f.price_bars),
+        "portfolio_value_history": X.value_history(lots, f.price_bars),
         "watchlist_fact": X.watchlist_facts(f.price_bars, f.watchlist),
         "portfolio_balance_fact": X.portfolio_balances(X.lot_values(held, X.latest_bars(f.price_bars))),
         "recommendation_fact": R.recommendation_facts(held, R.latest_recommendations(rated)),

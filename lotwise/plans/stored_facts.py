@@ -9,17 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotwise.operators import ledger as L
 from lotwise.operators import quality as Q
-from lotwise.operators.schemas import TABLES
 from lotwise.plans import market, quality_reports, ratings
-from lotwise.plans.ledger_reports import build, latest_trade_batch, lot_states
+from lotwise.plans.ledger_reports import latest_trade_batch
+from lotwise.plans.lot_batches import apply_batches
 from lotwise.session import scratch_root
-from lotwise.sources.raw import feeds
+from lotwise.sources.cycles import CycleTables
+from lotwise.sources.raw import feeds, scalar
 from lotwise.sources.warehouse import Warehouse
 
-APPLIED = "applied_trades"
-
 
 def _warehouse(spark: SparkSession, root: str | None) -> Warehouse:
     return Warehouse(spark, root or scratch_root(spark))
@@ -52,27 +50,29 @@ def apply_transactions(spark: SparkSession, root: str, batch: int | None = None,
                        warehouse: str | None = None) -> DataFrame:
     """Applies one weekly batch of trades, by default the latest, and stores the resulting lots.
 
-    Holdings come from the last batch applied in this warehouse, or from the whole earlier log when
-    there is none. The open lots after the batch are a version of their own, named by the batch, so
-    the version being read stays; the batch counts as applied once its record is written, last.
+    Batches not yet applied in this warehouse are applied first. A batch counts as applied once its
+    lots are published; applying it again changes nothing. Returns the lots open after the batch and
+    those that its sells closed.
     """
     batch = batch or latest_trade_batch(spark, root)
-    wh, f = _warehouse(spark, warehouse), feeds(spark, root)
-    owners = L.single_portfolios(f.customer_info, f.customer_portfolio)
-    last = (wh.committed(APPLIED) or {}).get("batch")
-    if last is None or last >= batch:
-        last = batch - 1
-        held = build(spark, root, max_batch=last).lots.where(F.col("sell_transaction_id").isNull())
-    else:
-        held = spark.read.schema(TABLES["open_lots"]).parquet(wh.version_path("open_lots_after", last)).join(
-            owners, "portfolio_id")
-    trades = f.trade_log.where((F.col("batch_id") > last) & (F.col("batch_id") <= batch))
-    lots = L.apply_to_holdings(held, L.acting_trades(trades, f.stock_info)).join(owners, "cust_id")
-    lots = wh.written(lots, f"lots_by_batch/upto={batch}")
-    L.open_lots_of(lots).write.mode("overwrite").parquet(wh.version_path("open_lots_after", batch))
-    wh.append_batches(L.closed_lots_of(lots), "closed_lots", "sell_batch")
-    wh.commit(APPLIED, {"batch": batch})
-    return lot_states(lots, batch)
+    tables, f = CycleTables(spark, warehouse or scratch_root(spark), job="trades"), feeds(spark, root)
+    state = tables.state() or {"batch": -1, "newest_trade": None}
+    if state["batch"] > batch:
+        raise ValueError(f"trades are applied up to batch {state['batch']} already")
+    earlier = scalar(f.trade_log.where(F.col("batch_id") < batch).agg(F.max("batch_id").alias("b")), "b")
+    for upto in (earlier, batch):
+        if upto is not None and upto > state["batch"]:
+            cycle = tables.begin()
+            _, newest = apply_batches(cycle, f, state["batch"], upto, state["newest_trade"])
+            cycle.publish(batch=upto, newest_trade=newest)
+            state = tables.state()
+    lots = tables.read("open_lots").select(
+        "lot_id", "portfolio_id", "symbol", F.lit("open").alias("state"), "cost",
+        F.lit(None).cast("decimal(12,2)").alias("sale_price"), "buy_batch", F.lit(None).cast("long").alias("sell_batch"))
+    closed = tables.read("closed_lots").where(F.col("sell_batch") == batch).select(
+        "lot_id", "portfolio_id", "symbol", F.lit("closed").alias("state"), F.col("buy_price").alias("cost"), "sale_price",
+        "buy_batch", "sell_batch")
+    return lots.unionByName(closed)
 
 
 def conform_types(spark: SparkSession, root: str, strict: bool = False, warehouse: str | None = None) -> DataFrame:

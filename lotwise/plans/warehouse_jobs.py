@@ -1,23 +1,20 @@
 """Warehouse loads: the first load, the weekly cycle and a full replay of the history.
 
-State between cycles lives in the warehouse itself:
-
-* open lots are a versioned table; a cycle reads the committed version and
-  writes the next one to a new folder, never over the one it reads;
-* batch tables (transactions, prices, both daily facts, closed lots) are
-  written by batch partition with dynamic overwrite, so a retried cycle
-  replaces its own partitions and adds nothing;
-* a commit record naming the last applied batch, the open-lot version and
-  the last price id is written last.  A stop before it leaves the previous
-  state current, and the next run resumes from there.
-
-A cycle may cover several batches at once: matching is first in first out by
-arrival and every fact is keyed by the batch that delivered its bar, so any
-split of the log gives the same tables.
+Every load is one cycle of the warehouse's tables (see ``sources.cycles``): its trades, then its
+bars, then the snapshots, published together at the end with the last applied batch. A stop before
+that leaves the previous state current, and the next run resumes from there.
+
+A cycle may cover several batches at once, and trade ids may come in any order: matching is first
+in first out by trade id, every fact is keyed by the batch that delivered its bar, and where a late
+trade changes earlier matches, the lots and daily facts already stored are corrected. So any split
+of the log gives the same tables.
 """
 
 from __future__ import annotations
 
+from datetime import date, datetime
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,135 +24,111 @@ from lotwise.operators import feeds as FD
 from lotwise.operators import ledger as L
 from lotwise.operators import ratings as R
 from lotwise.operators.schemas import TABLES, WAREHOUSE_TABLES
+from lotwise.plans.lot_batches import apply_batches
 from lotwise.session import scratch_root
-from lotwise.sources.raw import HISTORY_BATCH, feeds, scalar
-from lotwise.sources.warehouse import Warehouse
+from lotwise.sources.cycles import Cycle, CycleTables
+from lotwise.sources.raw import HISTORY_BATCH, Feeds, feeds, scalar
 
-STATE = "ledger"
 CYCLE_TABLES = ("transactions", "prices", "open_lots", "closed_lots", "portfolio_value_fact",
                 "watchlist_fact", "portfolio_balance_fact", "recommendation_fact")
-
-
-def open_lots_table(wh: Warehouse) -> DataFrame:
-    """The committed version of the open lots."""
-    state = wh.committed(STATE) or {}
-    version = state.get("open_lots_version", 0)
-    return wh.spark.read.schema(_schema("open_lots")).parquet(wh.version_path("open_lots", version))
-
-
-def _schema(table: str) -> str:
-    return TABLES[table]
-
-
-def table_counts(wh: Warehouse, tables) -> DataFrame:
-    counts = []
-    for t in tables:
-        df = open_lots_table(wh) if t == "open_lots" else wh.read(t)
-        counts.append((t, df.count()))
-    return wh.spark.createDataFrame(counts, "table_name string, rows bigint")
-
-
-def bootstrap(spark: SparkSession, root: str, wh: Warehouse) -> None:
-    """Drops and recreates every table, loads master data, dimensions and the price history."""
-    f = feeds(spark, root)
-    wh.withdraw(STATE)  # a stop from here on leads to another first load, not to half-filled tables
-    for t in WAREHOUSE_TABLES:
-        if t != "open_lots":
-            wh.create_empty(t)
-    wh.overwrite(D.load_stocks(f.stock_info), "stocks")
-    wh.overwrite(D.load_customers(f.customer_info), "customers")
-    wh.overwrite(f.customer_portfolio.select("portfolio_id", "cust_id"), "portfolios")
-    wh.overwrite(f.watchlist.select("watchlist_id", "symbol"), "watchlist")
-    wh.overwrite(FD.typed_recommendations(f.analyst_ratings), "recommendations")
-    prices, rejected = FD.typed_prices(f.price_bars.where(F.col("batch_id") == HISTORY_BATCH))
-    wh.quarantine(rejected, "prices")
-    wh.append_batches(prices, "prices")
-    wh.overwrite(D.date_dim(spark), "date_dim")
-    wh.overwrite(D.customer_dim(f.customer_info), "customer_dim")
-    wh.overwrite(D.stock_dim(f.stock_info), "stock_dim")
-    wh.overwrite(D.portfolio_dim(f.customer_portfolio, f.customer_info), "portfolio_dim")
-    empty_lots = spark.createDataFrame([], _schema("open_lots"))
-    empty_lots.write.mode("overwrite").parquet(wh.version_path("open_lots", 0))
-    max_price = scalar(wh.read("prices").agg(F.max("price_id").alias("m")), "m") or 0
-    wh.commit(STATE, {"batch": HISTORY_BATCH, "open_lots_version": 0, "max_price_id": max_price})
-
-
-def run_cycle(spark: SparkSession, root: str, wh: Warehouse, batch: int) -> None:
-    """Applies every batch after the last committed one up to ``batch``: trades, then bars."""
-    state = wh.committed(STATE)
+#: The tables that a first load leaves empty.
+FILLED_BY_CYCLES = tuple(t for t in CYCLE_TABLES if t != "prices")
+
+
+def table_counts(wh: CycleTables, tables) -> DataFrame:
+    """(table_name, rows) for each named table."""
+    state = wh.state()
+    counts = [wh._read(t, state).agg(F.lit(t).alias("table_name"), F.count(F.lit(1)).alias("rows")) for t in tables]
+    return wh.spark.createDataFrame(reduce(DataFrame.unionByName, counts).collect(), "table_name string, rows bigint")
+
+
+def _store_prices(cycle: Cycle, bars: DataFrame, newest_id: int) -> int:
+    """Store typed bars with ids after ``newest_id``; returns the highest id now given."""
+    prices, rejected = FD.typed_prices(bars, start=newest_id + 1)
+    cycle.set_aside(rejected, "prices")
+    cycle.add(prices, "prices")
+    return scalar(cycle.read("prices").agg(F.max("price_id").alias("m")), "m") or newest_id
+
+
+def bootstrap(spark: SparkSession, root: str, wh: CycleTables) -> None:
+    """Starts every table afresh: master data, dimensions and the price history."""
+    f, cycle = feeds(spark, root), wh.begin(fresh=True)
+    for table, rows in {
+        "stocks": D.load_stocks(f.stock_info),
+        "customers": D.load_customers(f.customer_info),
+        "portfolios": f.customer_portfolio.select("portfolio_id", "cust_id"),
+        "watchlist": f.watchlist.select("watchlist_id", "symbol"),
+        "recommendations": FD.typed_recommendations(f.analyst_ratings),
+        "date_dim": D.date_dim(spark),
+        "customer_dim": D.customer_dim(f.customer_info),
+        "stock_dim": D.stock_dim(f.stock_info),
+        "portfolio_dim": D.portfolio_dim(f.customer_portfolio, f.customer_info),
+    }.items():
+        cycle.replace(rows, table)
+    for table in FILLED_BY_CYCLES:
+        cycle.replace(spark.createDataFrame([], TABLES[table]), table)
+    newest_price = _store_prices(cycle, f.price_bars.where(F.col("batch_id") == HISTORY_BATCH), 0)
+    cycle.publish(batch=HISTORY_BATCH, newest_price=newest_price, newest_trade=None)
+
+
+def run_cycle(spark: SparkSession, root: str, wh: CycleTables, batch: int) -> None:
+    """Applies every batch after the last published one up to ``batch``: trades, then bars."""
+    state = wh.state()
     if state is None:
         raise RuntimeError("the warehouse has not been bootstrapped")
     last = state["batch"]
     if batch <= last:
         return
-    f = feeds(spark, root)
+    f, cycle = feeds(spark, root), wh.begin()
     in_range = (F.col("batch_id") > last) & (F.col("batch_id") <= batch)
 
-    # Trades: store them, then apply the acting ones to the committed holdings.
-    trades = f.trade_log.where(in_range)
-    typed, rejected = FD.typed_transactions(trades)
-    wh.quarantine(rejected, "transactions")
-    wh.append_batches(typed, "transactions")
+    typed, rejected = FD.typed_transactions(f.trade_log.where(in_range))
+    cycle.set_aside(rejected, "transactions")
+    cycle.add(typed, "transactions")
+    lots, newest_trade = apply_batches(cycle, f, last, batch, state["newest_trade"])
+
+    newest_price = _store_prices(cycle, f.price_bars.where(in_range), state["newest_price"])
     owners = L.single_portfolios(f.customer_info, f.customer_portfolio)
-    held = open_lots_table(wh).join(owners, "portfolio_id")
-    acting = L.acting_trades(trades, f.stock_info)
-    # Only holdings that the new trades can change are matched; all others stay as they are.
-    traded = acting.select(*L.KEY).distinct()
-    lots = L.apply_to_holdings(held.join(traded, L.KEY, "left_semi"), acting).join(owners, "cust_id")
-    # The cycle's lots are staged once, so the ledger runs once; the open
-    # lots and the newly closed lots are both read from the staged table.
-    staged = wh.path(f"_cycle_lots/upto={batch}")
-    lots.write.mode("overwrite").parquet(staged)
-    lots = spark.read.parquet(staged)
-    version = state["open_lots_version"] + 1
-    still_open = L.open_lots_of(lots)
-    untouched = held.join(traded, L.KEY, "left_anti").select(*still_open.columns)
-    untouched.unionByName(still_open).write.mode("overwrite").parquet(wh.version_path("open_lots", version))
-    closed = L.closed_lots_of(lots).where(F.col("sell_batch") > last)
-    wh.append_batches(closed, "closed_lots", "sell_batch")
-
-    # Later steps read the lots back from the tables just written, so the
-    # ledger runs once per cycle and the written tables cut the lineage.
-    now = (wh.spark.read.schema(_schema("open_lots")).parquet(wh.version_path("open_lots", version))
-           .join(owners, "portfolio_id")
-           .select("lot_id", "portfolio_id", "cust_id", "symbol", "cost", "buy_batch",
-                   F.lit(None).cast("long").alias("sell_batch")))
-    sold = (wh.read("closed_lots").where(F.col("sell_batch") > last).join(owners, "portfolio_id")
-            .select("lot_id", "portfolio_id", "cust_id", "symbol", F.col("buy_price").alias("cost"),
-                    "buy_batch", "sell_batch"))
-    lots = now.unionByName(sold)
-
-    # Bars: store them, then the daily facts of the bars that arrived.
-    bars = f.price_bars.where(in_range)
-    prices, rejected = FD.typed_prices(bars, start=state["max_price_id"] + 1)
-    wh.quarantine(rejected, "prices")
-    wh.append_batches(prices, "prices")
-    wh.append_batches(X.value_history(lots, bars), "portfolio_value_fact")
-    wh.append_batches(X.watchlist_facts(bars, f.watchlist), "watchlist_fact")
+    now = cycle.read("open_lots").join(owners, "portfolio_id").withColumn("sell_batch", F.lit(None).cast("long"))
+    _add_value_facts(cycle, f, now, lots, last, batch)
+    cycle.add(X.watchlist_facts(f.price_bars.where(in_range), f.watchlist), "watchlist_fact")
 
     # Snapshots as of the batch: the holdings now, valued at the latest bars so far.
-    wh.overwrite(X.portfolio_balances(X.lot_values(now, X.latest_bars(
-        f.price_bars.where(F.col("batch_id") <= batch)))), "portfolio_balance_fact")
+    seen = f.price_bars.where(F.col("batch_id") <= batch)
+    cycle.replace(X.portfolio_balances(X.lot_values(now, X.latest_bars(seen))), "portfolio_balance_fact")
     rated = R.listed_ratings(f.analyst_ratings, L.listed_symbols(f.stock_info))
-    wh.overwrite(R.recommendation_facts(now, R.latest_recommendations(rated)), "recommendation_fact")
+    cycle.replace(R.recommendation_facts(now, R.latest_recommendations(rated)), "recommendation_fact")
+    _extend_dates(spark, cycle)
+    cycle.publish(batch=batch, newest_price=newest_price, newest_trade=newest_trade)
 
-    _extend_dates(spark, wh, bars)
-    max_price = scalar(wh.read("prices").agg(F.max("price_id").alias("m")), "m") or state["max_price_id"]
-    wh.commit(STATE, {"batch": batch, "open_lots_version": version, "max_price_id": max_price})
 
+def _add_value_facts(cycle: Cycle, f: Feeds, now: DataFrame, lots: DataFrame, last: int, batch: int) -> None:
+    """The daily value facts of the new bars, and of all earlier bars for pairs that were matched again."""
+    columns = ["portfolio_id", "cust_id", "symbol", "buy_batch", "sell_batch"]
+    sold = lots.where(F.col("sell_batch") > last)
+    held = now.select(*columns).unionByName(sold.select(*columns))
+    new = F.col("batch_id") > last
+    bars = f.price_bars.where(F.col("batch_id") <= batch)
+    facts = X.value_history(held, bars.where(new))
+    again = lots.where("again")
+    corrected = None if again.isEmpty() else again.select("portfolio_id", "symbol").distinct()
+    if corrected is not None:
+        facts = facts.unionByName(X.value_history(again, bars.where(~new)))
+    cycle.add(facts, "portfolio_value_fact", instead_of=corrected)
 
-def _extend_dates(spark: SparkSession, wh: Warehouse, bars: DataFrame) -> None:
-    """Rewrites the calendar when facts reach past its end."""
-    newest = scalar(bars.agg(F.max("bar_date").alias("d")), "d")
-    dims = wh.read("date_dim")
-    bounds = dims.agg(F.min("date").alias("lo"), F.max("date").alias("hi")).first()
-    if newest is None or bounds["hi"] is None or newest <= bounds["hi"]:
-        return
-    extended = D.date_dim(spark, bounds["lo"], newest)
-    path = wh.path("date_dim")
-    staged = f"{path}_next"
-    extended.write.mode("overwrite").parquet(staged)
-    spark.read.parquet(staged).write.mode("overwrite").parquet(path)
+
+def _as_date(key: int) -> date:
+    return datetime.strptime(str(key), "%Y%m%d").date()
+
+
+def _extend_dates(spark: SparkSession, cycle: Cycle) -> None:
+    """Makes the calendar cover every fact's date."""
+    dated = [cycle.read(t).select("date_key") for t in ("portfolio_value_fact", "watchlist_fact", "recommendation_fact")]
+    range_of = lambda df: df.agg(F.min("date_key").alias("first"), F.max("date_key").alias("last")).first()
+    facts, calendar = range_of(reduce(DataFrame.unionByName, dated)), range_of(cycle.read("date_dim"))
+    if facts["first"] is not None and (facts["first"] < calendar["first"] or facts["last"] > calendar["last"]):
+        first, last = min(facts["first"], calendar["first"]), max(facts["last"], calendar["last"])
+        cycle.replace(D.date_dim(spark, _as_date(first), _as_date(last)), "date_dim")
 
 
 def _latest_batch(spark: SparkSession, root: str) -> int:
@@ -166,7 +139,7 @@ def _latest_batch(spark: SparkSession, root: str) -> int:
 
 def bootstrap_warehouse(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """First load of a fresh warehouse; returns each table's row count."""
-    wh = Warehouse(spark, warehouse or scratch_root(spark))
+    wh = CycleTables(spark, warehouse or scratch_root(spark))
     bootstrap(spark, root, wh)
     return table_counts(wh, WAREHOUSE_TABLES)
 
@@ -178,10 +151,10 @@ def weekly_load_cycle(spark: SparkSession, root: str, batch: int | None = None,
     Without an existing warehouse it bootstraps a fresh one and catches up
     on every earlier batch first, then runs the cycle for ``batch`` alone.
     """
-    wh = Warehouse(spark, warehouse or scratch_root(spark))
+    wh = CycleTables(spark, warehouse or scratch_root(spark))
     if batch is None:
         batch = _latest_batch(spark, root)
-    if wh.committed(STATE) is None:
+    if wh.state() is None:
         bootstrap(spark, root, wh)
     earlier = scalar(feeds(spark, root).trade_log.where(F.col("batch_id") < batch)
                      .agg(F.max("batch_id").alias("b")), "b")
@@ -193,7 +166,7 @@ def weekly_load_cycle(spark: SparkSession, root: str, batch: int | None = None,
 
 def full_history_replay(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Rebuilds every table from the raw feeds: the first load, then all weekly batches at once."""
-    wh = Warehouse(spark, warehouse or scratch_root(spark))
+    wh = CycleTables(spark, warehouse or scratch_root(spark))
     bootstrap(spark, root, wh)
     run_cycle(spark, root, wh, _latest_batch(spark, root))
     return table_counts(wh, WAREHOUSE_TABLES)

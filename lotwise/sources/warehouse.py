@@ -1,10 +1,9 @@
-"""Warehouse tables on Parquet under one root folder.
+"""Tables that single jobs write on Parquet under one root folder.
 
 Daily facts and logs are partitioned by load batch and written with dynamic
 partition overwrite, so writing a batch again replaces exactly that batch and
-a retried job adds nothing.  Snapshots are overwritten whole.  State that a
-job reads and replaces (open lots) is written as a new version folder and
-becomes current only when a small commit marker naming it is written last.
+a retried job adds nothing.  Snapshots are overwritten whole.  Tables that a
+job both reads and changes are kept by ``cycles`` instead.
 """
 
 from __future__ import annotations
@@ -14,7 +13,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from lotwise.operators import schemas
-from lotwise.sources.commits import CommitLog
 
 
 @dataclass
@@ -32,14 +30,6 @@ class Warehouse:
         ddl = schemas.TABLES[table]
         return self.spark.read.schema(ddl).parquet(self.path(table)).select(*schemas.column_names(ddl))
 
-    def create_empty(self, table: str) -> None:
-        """Drops and recreates a table with its declared schema and no rows."""
-        writer = self.spark.createDataFrame([], schemas.TABLES[table]).write.mode("overwrite")
-        writer = writer.option("partitionOverwriteMode", "static")  # else the old partitions stay
-        if table in schemas.PARTITIONED:
-            writer = writer.partitionBy(schemas.PARTITIONED[table])
-        writer.parquet(self.path(table))
-
     def overwrite(self, df: DataFrame, table: str) -> None:
         """Replaces a snapshot table whole."""
         df.write.mode("overwrite").parquet(self.path(table))
@@ -68,28 +58,3 @@ class Warehouse:
             return self.spark.read.schema(df.schema).parquet(self.path(table)).select(*df.columns)
         self.append_batches(df, table, batches)
         return self.spark.read.schema(df.schema).parquet(self.path(table)).select(*df.columns)
-
-    # Versioned state ---------------------------------------------------------------
-
-    def _commits(self, name: str) -> CommitLog:
-        return CommitLog(self.spark, self.path(f"_commits/{name}"))
-
-    def committed(self, name: str) -> dict | None:
-        """The last commit record of a state, or None before the first commit."""
-        return self._commits(name).last()
-
-    def commit(self, name: str, record: dict) -> None:
-        """Writes the commit record last: a stop before it leaves the old state current."""
-        self._commits(name).add(record)
-
-    def withdraw(self, name: str) -> None:
-        """Declares the state void before its tables are replaced."""
-        self._commits(name).add(None)
-
-    def version_path(self, name: str, version: int) -> str:
-        return self.path(f"{name}/v={version}")
-
-    def row_counts(self, tables) -> DataFrame:
-        """(table_name, rows) for each named table, counted with one small job each."""
-        counts = [(t, self.read(t).count()) for t in tables]
-        return self.spark.createDataFrame(counts, "table_name string, rows bigint")

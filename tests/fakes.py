@@ -46,3 +46,26 @@ def queue_model(rows):
                 closed[queues[key].popleft()] = txn
     opened = {t for q in queues.values() for t in q}
     return opened, closed, held
+
+
+def write_feeds(spark, folder: str, trades: list[tuple], bars: list[tuple], ratings: list[tuple], customers: int,
+                symbols=("AAA", "BBB")) -> str:
+    """A folder of raw feeds for the given trades, bars and ratings; customer c owns portfolio c + 500."""
+    feeds = {
+        "stock_info": ([(s, None) for s in symbols], "symbol string, description string"),
+        "customer_info": ([(c, f"F{c}", f"L{c}", None, None, None, 1, "Main St", "Town", "ST", "01234")
+                           for c in range(1, customers + 1)],
+                          "cust_id bigint, first_name string, last_name string, phone string, address1 string, "
+                          "address2 string, street_num int, street_name string, city string, state string, zip string"),
+        "customer_portfolio": ([(c + 500, c) for c in range(1, customers + 1)], "portfolio_id bigint, cust_id bigint"),
+        "watchlist": ([(1, symbols[0])], "watchlist_id bigint, symbol string"),
+        "trade_log": (trades, TRADE_SCHEMA),
+        "price_bars": (bars, "batch_id bigint, line_no bigint, symbol string, bar_date date, open_price double, "
+                             "high_price double, low_price double, close_price double, volume bigint, "
+                             "dividends double, stock_splits double"),
+        "analyst_ratings": (ratings, "symbol string, period string, strong_buy int, buy int, hold int, sell int, "
+                                     "strong_sell int"),
+    }
+    for name, (rows, schema) in feeds.items():
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+    return folder

@@ -1,7 +1,6 @@
 """Commits, first loads and the streaming ledger after stops, repeats and disorder."""
 
 import os
-import shutil
 from datetime import datetime
 
 import pytest
@@ -12,7 +11,6 @@ from lotwise.operators import ledger as L
 from lotwise.operators.dimensions import zip_number
 from lotwise.plans import stored_facts, warehouse_jobs
 from lotwise.sources.commits import CommitLog
-from lotwise.sources.warehouse import Warehouse
 from lotwise.streaming.ledger_stream import LedgerStore, apply_trade_batch
 
 
@@ -75,26 +73,3 @@ def test_stored_facts_are_repeatable(spark, tmp_path):
                 stored_facts.apply_transactions, stored_facts.recommendation_fact, stored_facts.conform_types):
         first = sorted(map(str, job(spark, root, warehouse=out).collect()))
         assert sorted(map(str, job(spark, root, warehouse=out).collect())) == first
-
-
-def test_weekly_cycle_stopped_halfway_resumes_to_the_same_tables(spark, tmp_path, monkeypatch):
-    """A cycle fails before it writes open lots, then before value facts, then before its commit record."""
-    root, batch = data_dir("sf0.001"), 20240108
-    whole, stopped = (Warehouse(spark, str(tmp_path / name)) for name in ("whole", "stopped"))
-    warehouse_jobs.bootstrap(spark, root, whole)
-    shutil.copytree(whole.root, stopped.root)
-    warehouse_jobs.run_cycle(spark, root, whole, batch)
-
-    def stop(*args, **kwargs):
-        raise InterruptedError("stopped for the test")
-
-    for step in ((warehouse_jobs.L, "open_lots_of"), (warehouse_jobs.X, "value_history"), (Warehouse, "commit")):
-        with monkeypatch.context() as patch:
-            patch.setattr(*step, stop)
-            with pytest.raises(InterruptedError):
-                warehouse_jobs.run_cycle(spark, root, stopped, batch)
-    warehouse_jobs.run_cycle(spark, root, stopped, batch)
-    for name in warehouse_jobs.CYCLE_TABLES:
-        a, b = (sorted(map(str, (warehouse_jobs.open_lots_table(wh) if name == "open_lots" else wh.read(name)).collect()))
-                for wh in (whole, stopped))
-        assert a == b, name
