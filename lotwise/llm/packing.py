@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lotwise.llm.hashing import chunks
 from lotwise.llm.storage import saved
-from lotwise.llm.tokens import WordTokenizer
+from lotwise.llm.tokens import word_tokenizer
 
 SEQUENCE_TOKENS = 2048
 OPEN_WINDOWS = 64
@@ -48,29 +48,38 @@ class Windows:
         return window, self.size - room
 
 
-def _first_pass(key: str, key_type: pa.DataType, definition: str, size: int, most: int):
-    schema = pa.schema([(key, key_type), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()),
-                        ("doc_tokens", pa.int64()), ("task", pa.int64()), ("window", pa.int64()), ("offset", pa.int64())])
+PIECES = "start long, length long, ids binary, doc_tokens long, window long, offset long, task long, open boolean"
 
+
+def _first_pass(definition: str, size: int, most: int):
+    """Pieces with their windows, then one row for each window still open, with its tokens as length."""
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, windows, task = WordTokenizer(definition), Windows(size, most), TaskContext.get().partitionId()
+        tokenizer, windows, task, key = word_tokenizer(definition), Windows(size, most), TaskContext.get().partitionId(), None
         for batch in chunks(batches, "text"):
-            rows = []
+            key, rows = batch.column("key"), []
             texts = (t or "" for t in batch.column("text").to_pylist())
-            for k, ids in zip(batch.column(key).to_pylist(), tokenizer.encode(texts)):
+            for k, ids in enumerate(tokenizer.encode(texts)):
                 ids += END
                 n = len(ids) // 4
                 for start in range(0, n, size):
                     length = min(size, n - start)
-                    window, offset = windows.place(length)
-                    rows.append((k, start, length, ids[4 * start : 4 * (start + length)], n, task, window, offset))
-            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
-
+                    rows.append((k, start, length, ids[4 * start : 4 * (start + length)], n, *windows.place(length)))
+            yield _pieces(key, rows, task, False)
+        if windows.free:
+            yield _pieces(key, [(None, 0, size - room, None, 0, window, 0) for room, window in windows.free], task, True)
     return pack
 
 
+def _pieces(key: pa.Array, rows: list[tuple], task: int, still_open: bool) -> pa.RecordBatch:
+    row, start, length, ids, *rest = zip(*rows)
+    whole = lambda values: pa.array(values, pa.int64())
+    columns = [key.take(whole(row)), whole(start), whole(length), pa.array(ids, pa.binary()), *map(whole, rest),
+               whole([task] * len(rows)), pa.array([still_open] * len(rows))]
+    return pa.RecordBatch.from_arrays(columns, names=["key", *(c.split()[0] for c in PIECES.split(", "))])
+
+
 def _merged(left: pd.DataFrame, size: int) -> pd.DataFrame:
-    """Lay partly filled windows into new ones, the fullest first."""
+    """Lay the windows left open into new ones, the fullest first."""
     left = left.sort_values(["filled", "task", "window"], ascending=[False, True, True])
     windows = Windows(size, len(left))
     places = [windows.place(n) for n in left["filled"]]
@@ -83,7 +92,7 @@ def pack(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text
     """Pack every document's token ids, each followed by an end id of 1, into sequences of ``size``.
 
     Each task reads its documents once and keeps ``open_windows`` windows open. Documents longer
-    than a sequence are cut into full sequences and a rest. Windows that a task did not fill are
+    than a sequence are cut into full sequences and a rest. The windows that a task leaves open are
     merged afterwards, for up to ``MERGED_TASKS`` tasks together, by their lengths alone.
 
     ``tokenizer`` is the path of a tokenizer definition, read on the driver. Returns one row for
@@ -93,21 +102,18 @@ def pack(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text
     """
     with open(tokenizer, encoding="utf-8") as f:
         definition = f.read()
-    docs = docs.select(F.col(key), F.col(text).alias("text"))
-    kind = docs.schema[key].dataType.simpleString()
-    key_type = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string()}[kind]
-    schema = (f"`{key}` {kind}, start long, length long, ids binary, doc_tokens long, task long, window long, "
-              "offset long")
-    pieces = saved(docs.mapInArrow(_first_pass(key, key_type, definition, size, open_windows), schema))
-    partly = (pieces.groupBy("task", "window").agg(F.sum("length").alias("filled")).where(F.col("filled") < size)
-              .withColumn("part", F.floor(F.col("task") / MERGED_TASKS)))
-    merged = partly.groupBy("part").applyInPandas(
+    docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    schema = f"key {docs.schema['key'].dataType.simpleString()}, {PIECES}"
+    pieces = saved(docs.mapInArrow(_first_pass(definition, size, open_windows), schema))
+    left = pieces.where("open").select(
+        "task", "window", F.col("length").alias("filled"), F.floor(F.col("task") / MERGED_TASKS).alias("part"))
+    merged = left.groupBy("part").applyInPandas(
         lambda left: _merged(left, size), "task long, window long, part long, merged long, shift long")
     # The highest bits tell merged windows from those that one task filled.
     own = F.shiftleft(F.col("task"), 32) + F.col("window")
     joint = F.lit(1 << 62) + F.shiftleft(F.col("part"), 32) + F.col("merged")
-    return pieces.join(merged, ["task", "window"], "left").select(
-        key, "start", "length", "ids", "doc_tokens", F.coalesce(joint, own).alias("sequence_id"),
+    return pieces.where("not open").join(merged, ["task", "window"], "left").select(
+        F.col("key").alias(key), "start", "length", "ids", "doc_tokens", F.coalesce(joint, own).alias("sequence_id"),
         (F.col("offset") + F.coalesce("shift", F.lit(0))).alias("offset"))
 
 

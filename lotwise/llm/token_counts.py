@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lotwise.llm.hashing import chunks
 from lotwise.llm.packing import TOKENIZER
 from lotwise.llm.storage import saved
-from lotwise.llm.tokens import WordTokenizer
+from lotwise.llm.tokens import word_tokenizer
 
 
 def length_histogram(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFrame:
@@ -25,7 +25,7 @@ def length_histogram(docs: DataFrame, tokenizer: str, text: str = "text") -> Dat
         definition = f.read()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordTokenizer(definition)
+        encoder = word_tokenizer(definition)
         for batch in chunks(batches, "text"):
             ids = encoder.encode(t or "" for t in batch.column("text").to_pylist())
             yield pa.RecordBatch.from_arrays([pa.array([len(x) // 4 for x in ids], pa.int64())], names=["length"])

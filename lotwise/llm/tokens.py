@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable
+from functools import lru_cache
 
 import numpy as np
 
@@ -68,3 +69,9 @@ class WordTokenizer:
             self._learn(new)
         return [self._direct([text])[0] if words is None else b"".join(map(known.__getitem__, words))
                 for text, words in zip(texts, split)]
+
+
+@lru_cache(maxsize=1)
+def word_tokenizer(definition: str) -> WordTokenizer:
+    """The worker process's tokenizer: later tasks find the words that earlier ones have learned."""
+    return WordTokenizer(definition)
