@@ -57,7 +57,7 @@ def formed_identifiers(text: str) -> list[tuple[int, int, int]]:
     found = [(s, 0, e) for s, e in _emails(text)]
     if DIGIT.search(text):
         found += [(m.start(), 1, m.end()) for m in IP.finditer(text)
-                  if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+                  if all(len(n) < 4 and int(n or 0) < 256 for n in (p.lstrip("0") for p in m[0].split(".")))]
         for m in CARD.finditer(text):
             if m.end() - m.start() >= 14:
                 digits = m[0].replace(" ", "").replace("-", "")
