@@ -98,6 +98,12 @@ def held_at(batch) -> F.Column:
     return (F.col("buy_batch") <= batch) & (F.col("sell_batch").isNull() | (F.col("sell_batch") > batch))
 
 
+def month_number(batch) -> F.Column:
+    """Months since year 0 of a yyyymmdd batch id."""
+    batch = F.col(batch) if isinstance(batch, str) else batch
+    return (F.floor(batch / 10000) * 12 + F.floor(batch / 100) % 100).cast("int")
+
+
 def value_history(lots: DataFrame, price_bars: DataFrame) -> DataFrame:
     """Daily value facts: every arriving bar meets every lot of its symbol held when it arrives.
 
@@ -106,14 +112,21 @@ def value_history(lots: DataFrame, price_bars: DataFrame) -> DataFrame:
     in batch B meets B's bars and a lot sold in B does not.  The history batch
     yields nothing.
 
+    Lots and bars join by symbol and month, each lot once for every month it is
+    held, so that it is compared only with bars of its own time.
+
     No join hint is given: Spark broadcasts the bars while their measured size
-    is under its threshold, and beyond it joins by symbol, where adaptive
+    is under its threshold, and beyond it joins by key, where adaptive
     execution splits the lots of a popular symbol over several tasks.
     """
     b = bars(price_bars).where(F.col("batch_id") != HISTORY_BATCH)
-    b = b.select("symbol", F.col("batch_id").alias("bar_batch"), *fact_columns(b))
-    l = lots.select("portfolio_id", "cust_id", "symbol", "buy_batch", "sell_batch")
-    met = l.join(b, (l.symbol == b.symbol) & held_at(b.bar_batch)).drop(b.symbol)
+    newest = b.agg(F.max("batch_id")).first()[0] or 0
+    b = b.select("symbol", F.col("batch_id").alias("bar_batch"), month_number("batch_id").alias("month"), *fact_columns(b))
+    until = F.least(F.col("sell_batch"), F.lit(newest))
+    l = (lots.where(F.col("buy_batch") <= until)
+         .select("portfolio_id", "cust_id", "symbol", "buy_batch", "sell_batch",
+                 F.explode(F.sequence(month_number("buy_batch"), month_number(until))).alias("month")))
+    met = l.join(b, ["symbol", "month"]).where(held_at(F.col("bar_batch")))
     return met.select(
         "date_key", "portfolio_id", "cust_id", "symbol",
         F.lit(SHARES_PER_LOT).cast("int").alias("num_shares"),

@@ -19,13 +19,15 @@ Pairing the n-th buy with the n-th effective sell groups on
 ``(cust_id, symbol, n)``, which spreads even one huge group over many tasks.
 The prefix scans run per chunk of a group, which covers a fixed span of
 transaction ids and so a bounded number of trades, however ids cluster.  A
-second scan over the chunks' totals supplies each chunk's offsets.  No task
-ever holds a busy group whole, and small and large logs run the same plan.
+second scan over the chunks' totals supplies each chunk's offsets.  Nothing
+follows the last chunk, so its trades are not read for totals: the filter on
+their ids reaches the file scan.  No task ever holds a busy group whole.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -85,32 +87,41 @@ def single_portfolios(customer_info: DataFrame, customer_portfolio: DataFrame) -
 
 
 def acting_trades(trade_log: DataFrame, stock_info: DataFrame) -> DataFrame:
-    """Complete buy and sell instructions in listed symbols; copies still present."""
-    t = normalised_trades(trade_log)
-    return (t.where(complete_trade() & F.col("action_type").isin(*ACTIONS))
-            .join(F.broadcast(listed_symbols(stock_info)), "symbol", "left_semi"))
+    """Complete buy and sell instructions in listed symbols; copies still present.
 
+    Missing fields are tested as delivered, which the file scan can do, and the
+    symbol's length on the listed symbols, so that no text is normalised twice.
+    """
+    present = [F.col(c).isNotNull() for c in ("cust_id", "symbol", "price", "action_date")]
+    t = normalised_trades(trade_log.where(reduce(Column.__and__, present)))
+    listed = listed_symbols(stock_info).where(F.length("symbol") <= MAX_SYMBOL_CHARS)
+    return t.where(F.col("action_type").isin(*ACTIONS)).join(F.broadcast(listed), "symbol", "left_semi")
+
+
+def _local_scans(trades: DataFrame, chunk_ids: int) -> DataFrame:
+    """Drops delivered copies and sums the steps inside each chunk of a group.
 
-def _local_scans(rows: DataFrame, part: list[str]) -> DataFrame:
-    """Drops delivered copies and runs the prefix scans inside each window partition."""
-    w = Window.partitionBy(*part).orderBy("transaction_id")
+    Adds the chunk, the step of +1 or -1, and the chunk's running net and count.
+    """
+    chunk = F.coalesce(F.floor(F.col("transaction_id") / chunk_ids), F.lit(-1 << 62))
+    w = Window.partitionBy(*KEY, "_chunk").orderBy("transaction_id")
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
     step = F.when(F.col("action_type") == "buy", 1).otherwise(-1)
-    # Three projections: drop copies, then running sum and count, then running minima.
-    return (rows.select("*", F.lag("transaction_id").over(w).alias("_prev_id"))
+    return (trades.withColumn("_chunk", chunk).select("*", F.lag("transaction_id").over(w).alias("_prev_id"))
             .where(F.col("_prev_id").isNull() | (F.col("_prev_id") != F.col("transaction_id")))
-            .select("*", step.alias("_d"), F.sum(step).over(upto).alias("_lnet"),
-                    F.count(F.lit(1)).over(upto).alias("_lcnt"))
-            .select("*", F.min("_lnet").over(upto).alias("_lmin"), F.min("_lnet").over(before).alias("_lmin_prev")))
+            .select("*", step.alias("_d"), F.sum(step).over(upto).alias("_lnet"), F.row_number().over(w).alias("_lcnt")))
 
 
-def _chunk_offsets(scanned: DataFrame) -> DataFrame:
+def _chunk_offsets(trades: DataFrame, chunk_ids: int, newest: int) -> DataFrame:
     """Per chunk after a group's first: net, row count and lowest net of all its earlier chunks."""
-    chunks = (scanned.groupBy(*KEY, "_chunk")
+    last = newest // chunk_ids
+    earlier_trades = trades.where(F.col("transaction_id").isNull() | (F.col("transaction_id") < last * chunk_ids))
+    chunks = (_local_scans(earlier_trades, chunk_ids).groupBy(*KEY, "_chunk")
               .agg(F.sum("_d").alias("_tot"), F.count(F.lit(1)).alias("_cnt"), F.min("_lnet").alias("_cmin")))
+    final = chunks.groupBy(*KEY).agg(*[F.lit(v).cast("long").alias(c) for c, v in (
+        ("_chunk", last), ("_tot", 0), ("_cnt", 0), ("_cmin", None))])
     earlier = Window.partitionBy(*KEY).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    return (chunks
+    return (chunks.unionByName(final)
             .withColumn("_off_net", F.coalesce(F.sum("_tot").over(earlier), F.lit(0)))
             .withColumn("_off_cnt", F.sum("_cnt").over(earlier))
             .withColumn("_abs_min", F.col("_off_net") + F.col("_cmin"))
@@ -119,23 +130,26 @@ def _chunk_offsets(scanned: DataFrame) -> DataFrame:
             .select(*KEY, "_chunk", "_off_net", "_off_cnt", "_off_min"))
 
 
-def classify(trades: DataFrame, chunk_ids: int = CHUNK_IDS) -> DataFrame:
+def classify(trades: DataFrame, chunk_ids: int = CHUNK_IDS, newest: int | None = None) -> DataFrame:
     """Every acting trade once, with its place in the ledger of its (customer, symbol).
 
     Input: acting trades (copies allowed) keyed by cust_id and symbol.  Adds
     ``is_buy``, ``is_effective`` (a sell that closed a lot), ``lots_held`` (lots
     open just before the row) and ``seq``: the buy's number among the group's
     buys, or the effective sell's number among its effective sells.  Trades
-    without an id come first.
+    without an id come first.  ``newest`` is an id that no trade exceeds; it is
+    looked up when not given.
     """
-    chunk = F.coalesce(F.floor(F.col("transaction_id") / chunk_ids), F.lit(-1 << 62))
-    rows = _local_scans(trades.withColumn("_chunk", chunk), [*KEY, "_chunk"])
-    rows = rows.join(_chunk_offsets(rows), [*KEY, "_chunk"], "left")
+    if newest is None:
+        newest = trades.agg(F.max("transaction_id")).first()[0] or 0
+    before = Window.partitionBy(*KEY, "_chunk").orderBy("transaction_id").rowsBetween(Window.unboundedPreceding, -1)
+    rows = _local_scans(trades, chunk_ids).withColumn("_lmin", F.min("_lnet").over(before))
+    rows = rows.join(_chunk_offsets(trades, chunk_ids, newest), [*KEY, "_chunk"], "left")
     off_net = F.coalesce(F.col("_off_net"), F.lit(0))
     net = off_net + F.col("_lnet")
     cnt = F.coalesce(F.col("_off_cnt"), F.lit(0)) + F.col("_lcnt")
-    floor_incl = F.least(F.lit(0), F.col("_off_min"), off_net + F.col("_lmin"))
-    floor_excl = F.least(F.lit(0), F.col("_off_min"), off_net + F.col("_lmin_prev"))
+    floor_excl = F.least(F.lit(0), F.col("_off_min"), off_net + F.col("_lmin"))
+    floor_incl = F.least(floor_excl, net)
 
     is_buy = F.col("_d") == 1
     effective = ~is_buy & (floor_incl == floor_excl)
@@ -199,7 +213,8 @@ def build_ledger(trade_log: DataFrame, stock_info: DataFrame, customer_info: Dat
     cannot change any other group; it lets the portfolio join run on the
     smaller matched output instead of on every trade.
     """
-    classified = classify(acting_trades(trade_log, stock_info), chunk_ids)
+    newest = trade_log.agg(F.max("txn_id")).first()[0] or 0
+    classified = classify(acting_trades(trade_log, stock_info), chunk_ids, newest)
     owners = single_portfolios(customer_info, customer_portfolio)
     return Ledger(trades=classified.join(owners, "cust_id"),
                   lots=pair_lots(classified).join(owners, "cust_id"))
@@ -215,7 +230,8 @@ def late_pairs(known: DataFrame, fresh: DataFrame) -> DataFrame:
     return known.join(first, KEY).where(F.col("transaction_id") >= F.col("_first")).select(*KEY).distinct()
 
 
-def apply_to_holdings(open_lots: DataFrame, trades: DataFrame, chunk_ids: int = CHUNK_IDS) -> DataFrame:
+def apply_to_holdings(open_lots: DataFrame, trades: DataFrame, chunk_ids: int = CHUNK_IDS,
+                      newest: int | None = None) -> DataFrame:
     """Applies acting trades to holdings from before all of them.
 
     ``open_lots`` (lot_id, cust_id, symbol, cost, transaction_date, buy_batch)
@@ -229,7 +245,7 @@ def apply_to_holdings(open_lots: DataFrame, trades: DataFrame, chunk_ids: int =
         F.col("cost").cast("decimal(10,2)").alias("price"),
         F.col("transaction_date").alias("action_date"), F.col("buy_batch").alias("batch_id"))
     trades = trades.select("transaction_id", *KEY, "action_type", "price", "action_date", "batch_id")
-    return pair_lots(classify(earlier.unionByName(trades), chunk_ids))
+    return pair_lots(classify(earlier.unionByName(trades), chunk_ids, newest))
 
 
 def open_lots_of(lots: DataFrame) -> DataFrame:
