@@ -1,8 +1,8 @@
 """Near copies: texts whose sets of five-word runs have a Jaccard similarity of at least 0.8.
 
-Sets that cannot have a partner are skipped early, lists of the index are skipped by position and
-size, and instead of comparing all members of a list with one another, each is compared with the
-list's leader; the other pairs' answers mostly follow from those.
+Sets that cannot have a partner are skipped early, by a bound that no linked set fails. Lists of the
+index are skipped by position and size, and instead of comparing all members of a list with one
+another, each is compared with the list's leader; the other pairs' answers mostly follow from those.
 """
 
 from __future__ import annotations
@@ -20,10 +20,11 @@ from lotwise.llm.storage import saved
 
 SHINGLE_WORDS = 5
 PERCENT = 80
-#: A linked set's smallest hashes are nearly all shared with its partner: of 64, about 51 are.
-#: Fewer than 40 % happen by chance in less than one of 10**10 linked sets.
-SKETCH = 64
-SKETCH_PERCENT = 40
+
+
+def _spare(n: int | Column) -> int | Column:
+    """The most hashes of a set of n that a similar set can lack."""
+    return n - (F.ceil(PERCENT * n / 100) if isinstance(n, Column) else -(-PERCENT * n // 100))
 
 
 def _shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
@@ -43,15 +44,18 @@ def _shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
             yield whole
 
 
-def _sets(docs: DataFrame, most: int | None) -> DataFrame:
-    """(doc, n, digest, tokens) of each (doc, text): the set's size, hash and its ``most`` smallest hashes."""
+def _sets(docs: DataFrame, whole: bool) -> DataFrame:
+    """(doc, n, digest, tokens) of each (doc, text): the set's size, hash and hashes.
+
+    Unless ``whole``, only the smallest hashes are given, two more than twice what a similar set can lack.
+    """
     schema = pa.schema([("doc", pa.int64()), ("n", pa.int64()), ("digest", pa.int64()), ("tokens", pa.list_(pa.int64()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, "text"):
             sets = list(_shingle_sets(batch.column("text")))
             digests = np.array([mix(s).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)
-            kept = [s[:most] for s in sets]
+            kept = sets if whole else [s[: 2 * _spare(len(s)) + 2] for s in sets]
             offsets = np.cumsum([0, *map(len, kept)])
             tokens = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(kept).view(np.int64)))
             yield pa.RecordBatch.from_arrays(
@@ -61,11 +65,16 @@ def _sets(docs: DataFrame, most: int | None) -> DataFrame:
 
 
 def _may_have_partner(sets: DataFrame) -> DataFrame:
-    """The docs whose sketch shares enough hashes with the others' sketches."""
-    tokens = sets.select("doc", F.size("tokens").alias("of"), F.explode("tokens").alias("token"))
+    """The docs with enough of their smallest hashes among the others' smallest ones; no linked set is left out.
+
+    In two similar sets, the k-th smallest common hash comes after at most k - 1 common ones and those
+    that the other set lacks. The smallest hashes kept of either, twice what it can spare and two
+    more, therefore both hold the first spare + 1 common ones, also where the sets differ in size.
+    """
+    tokens = sets.select("doc", "n", F.explode("tokens").alias("token"))
     shared = tokens.groupBy("token").agg(F.count("*").alias("docs")).where("docs > 1")
-    counts = tokens.join(shared, "token", "left_semi").groupBy("doc", "of").agg(F.count("*").alias("n"))
-    return counts.where(100 * F.col("n") >= SKETCH_PERCENT * F.col("of")).select("doc")
+    counts = tokens.join(shared, "token", "left_semi").groupBy("doc", "n").agg(F.count("*").alias("both"))
+    return counts.where(F.col("both") > _spare(F.col("n"))).select("doc")
 
 
 def _ordered(sets: DataFrame) -> DataFrame:
@@ -132,12 +141,12 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     The key must be an integer that no two rows share; other columns are ignored.
     """
     docs = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
-    found = saved(_sets(docs, SKETCH))
+    found = saved(_sets(docs, whole=False))
     alike = found.groupBy("n", "digest").agg(F.min("doc").alias("first"))
     classes = saved(found.drop("tokens").join(alike, ["n", "digest"]).select("doc", "n", "first"))
     distinct = found.join(classes.where("doc = first and n > 1").select("doc"), "doc", "left_semi")
     likely = docs.join(_may_have_partner(distinct), "doc", "left_semi")
-    sets = saved(_ordered(saved(_sets(likely, None))))
+    sets = saved(_ordered(saved(_sets(likely, whole=True))))
     groups = components(_links(sets))
     joined = classes.join(groups, classes["first"] == groups["id"], "left")
     return joined.select(F.col("doc").alias(key), F.col("n").alias("n_shingles"), F.when(

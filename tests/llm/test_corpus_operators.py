@@ -92,6 +92,23 @@ def test_near_copies_equal_all_pairs(docs):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_no_linked_set_is_skipped_even_if_its_smallest_hashes_differ(spark):
+    rows, key = [], 0
+    for n in [*range(2, 40), 400]:
+        for m in {n, n + 1, n + n // 8, n + n // 4}:
+            both = -(-80 * (n + m) // 180)
+            if both > min(n, m):
+                continue
+            for size in (n, m):  # hashes of its own come first, then the common ones
+                own = [key * 10_000 + k for k in range(size - both)]
+                common = [10**9 + (key // 2) * 10_000 + k for k in range(both)]
+                rows.append((key, size, (own + common)[: 2 * (size - -(-80 * size // 100)) + 2]))
+                key += 1
+    rows.append((key, 50, list(range(2 * 10**9, 2 * 10**9 + 22))))
+    found = near_copies._may_have_partner(spark.createDataFrame(rows, "doc long, n long, tokens array<long>"))
+    assert {r.doc for r in found.collect()} == set(range(key))
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 80), (80, 90), (7, 7)], "a long, b long")
     assert {r.id: r.component for r in components.components(links).collect()} == {
