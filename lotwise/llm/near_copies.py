@@ -47,7 +47,7 @@ def _shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
 def _sets(docs: DataFrame, whole: bool) -> DataFrame:
     """(doc, n, digest, tokens) of each (doc, text): the set's size, hash and hashes.
 
-    Unless ``whole``, only the smallest hashes are given, two more than twice what a similar set can lack.
+    Unless ``whole``, only the smallest hashes are given: half as many again as a similar set can lack, and two.
     """
     schema = pa.schema([("doc", pa.int64()), ("n", pa.int64()), ("digest", pa.int64()), ("tokens", pa.list_(pa.int64()))])
 
@@ -55,7 +55,7 @@ def _sets(docs: DataFrame, whole: bool) -> DataFrame:
         for batch in chunks(batches, "text"):
             sets = list(_shingle_sets(batch.column("text")))
             digests = np.array([mix(s).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)
-            kept = sets if whole else [s[: 2 * _spare(len(s)) + 2] for s in sets]
+            kept = sets if whole else [s[: _spare(len(s)) + _spare(len(s)) // 2 + 2] for s in sets]
             offsets = np.cumsum([0, *map(len, kept)])
             tokens = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(kept).view(np.int64)))
             yield pa.RecordBatch.from_arrays(
@@ -64,17 +64,18 @@ def _sets(docs: DataFrame, whole: bool) -> DataFrame:
     return docs.mapInArrow(run, "doc long, n long, digest long, tokens array<long>")
 
 
-def _may_have_partner(sets: DataFrame) -> DataFrame:
+def _may_have_partner(sets: DataFrame, sizes: DataFrame) -> DataFrame:
     """The docs with enough of their smallest hashes among the others' smallest ones; no linked set is left out.
 
-    In two similar sets, the k-th smallest common hash comes after at most k - 1 common ones and those
-    that the other set lacks. The smallest hashes kept of either, twice what it can spare and two
-    more, therefore both hold the first spare + 1 common ones, also where the sets differ in size.
+    In two similar sets, the k-th smallest common hash comes after k - 1 common ones and at most
+    ``spare`` others. Of the hashes kept, spare + spare / 2 + 2, more than spare / 2 are therefore
+    kept in both sets, also where the sets differ in size.
     """
-    tokens = sets.select("doc", "n", F.explode("tokens").alias("token"))
+    # Both uses read the same columns, so that the sets are shuffled once; sizes come in afterwards.
+    tokens = sets.select("doc", F.explode("tokens").alias("token"))
     shared = tokens.groupBy("token").agg(F.count("*").alias("docs")).where("docs > 1")
-    counts = tokens.join(shared, "token", "left_semi").groupBy("doc", "n").agg(F.count("*").alias("both"))
-    return counts.where(F.col("both") > _spare(F.col("n"))).select("doc")
+    counts = tokens.join(shared, "token", "left_semi").groupBy("doc").agg(F.count("*").alias("both"))
+    return counts.join(sizes, "doc").where(F.col("both") > F.floor(_spare(F.col("n")) / 2)).select("doc")
 
 
 def _ordered(sets: DataFrame) -> DataFrame:
@@ -145,7 +146,7 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     alike = found.groupBy("n", "digest").agg(F.min("doc").alias("first"))
     classes = saved(found.drop("tokens").join(alike, ["n", "digest"]).select("doc", "n", "first"))
     distinct = found.join(classes.where("doc = first and n > 1").select("doc"), "doc", "left_semi")
-    likely = docs.join(_may_have_partner(distinct), "doc", "left_semi")
+    likely = docs.join(saved(_may_have_partner(distinct, classes.select("doc", "n"))), "doc", "left_semi")
     sets = saved(_ordered(saved(_sets(likely, whole=True))))
     groups = components(_links(sets))
     joined = classes.join(groups, classes["first"] == groups["id"], "left")

@@ -102,10 +102,12 @@ def test_no_linked_set_is_skipped_even_if_its_smallest_hashes_differ(spark):
             for size in (n, m):  # hashes of its own come first, then the common ones
                 own = [key * 10_000 + k for k in range(size - both)]
                 common = [10**9 + (key // 2) * 10_000 + k for k in range(both)]
-                rows.append((key, size, (own + common)[: 2 * (size - -(-80 * size // 100)) + 2]))
+                spare = size - -(-80 * size // 100)
+                rows.append((key, size, (own + common)[: spare + spare // 2 + 2]))
                 key += 1
-    rows.append((key, 50, list(range(2 * 10**9, 2 * 10**9 + 22))))
-    found = near_copies._may_have_partner(spark.createDataFrame(rows, "doc long, n long, tokens array<long>"))
+    rows.append((key, 50, list(range(2 * 10**9, 2 * 10**9 + 17))))
+    sets = spark.createDataFrame(rows, "doc long, n long, tokens array<long>")
+    found = near_copies._may_have_partner(sets, sets.select("doc", "n"))
     assert {r.doc for r in found.collect()} == set(range(key))
 
 
