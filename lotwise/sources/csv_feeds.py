@@ -11,10 +11,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotwise.operators.ids import assign_dense_ids
+from lotwise.operators.ids import DEFAULT_RANGE_WIDTH, assign_dense_ids
 
 CUSTOMERS_CSV = ("idx long, first string, last string, phone string, address1 string, address2 string, "
                  "street_num int, street_name string, city string, state string, zip string")
@@ -53,25 +53,28 @@ def read_prices(spark: SparkSession, files: list[tuple[str, int]]) -> DataFrame:
     """price_bars from daily bar files, each with the batch id that delivered it.
 
     The index restarts for every symbol, so the position within a batch is
-    numbered by (bar_date, symbol, idx).
+    numbered by (bar_date, symbol, idx), each day in its own task.
     """
     parts = [_csv(spark, p, PRICES_CSV).withColumn("batch_id", F.lit(b).cast("long")) for p, b in files]
     bars = reduce(DataFrame.unionByName, parts)
-    pos = Window.partitionBy("batch_id").orderBy("bar_date", "symbol", "idx")
-    return bars.select("batch_id", (F.row_number().over(pos) - 1).alias("line_no"), "symbol", "bar_date",
-                       "open_price", "high_price", "low_price", "close_price", "volume", "dividends",
-                       "stock_splits")
+    placed = assign_dense_ids(bars, ["bar_date", "symbol", "idx"], [F.col("bar_date")], 0, "line_no",
+                              within=("batch_id",))
+    return placed.select("batch_id", "line_no", "symbol", "bar_date", "open_price", "high_price", "low_price",
+                         "close_price", "volume", "dividends", "stock_splits")
 
 
-def read_trades(spark: SparkSession, files: list[tuple[str, int]], start: int = 1) -> DataFrame:
+def read_trades(spark: SparkSession, files: list[tuple[str, int]], start: int = 1,
+                width: int = DEFAULT_RANGE_WIDTH) -> DataFrame:
     """trade_log from weekly trade files in delivery order.
 
     Instruction ids follow delivery: the file's place in the list, then the
-    row index inside the file.
+    row index inside the file.  One task numbers ``width`` rows of a file, so a
+    large file is shared by many.
     """
     parts = [_csv(spark, p, TRADES_CSV).withColumn("batch_id", F.lit(b).cast("long"))
              .withColumn("_file", F.lit(i)) for i, (p, b) in enumerate(files)]
     trades = reduce(DataFrame.unionByName, parts)
-    numbered = assign_dense_ids(trades, ["_file", "idx"], [F.col("_file")], start, "txn_id")
+    numbered = assign_dense_ids(trades, ["_file", "idx"], [F.col("_file"), F.floor(F.col("idx") / width)], start,
+                                "txn_id")
     return numbered.select("txn_id", "batch_id", "cust_id", "symbol", "action", "price",
                            F.col("action_date").cast("timestamp_ntz").alias("action_date"))

@@ -41,6 +41,11 @@ def test_csv_round_trip_and_ledger(spark):
         (0, "AAA", "2024-01-02"), (1, "BBB", "2024-01-02"), (2, "AAA", "2024-01-03")]
     trades = C.read_trades(spark, [(week1, 20240101), (week2, 20240108)])
     assert [r.txn_id for r in trades.orderBy("txn_id").collect()] == [1, 2, 3, 4, 5]
+    again = C.read_trades(spark, [(week1, 20240101), (week2, 20240108)], width=2)
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, trades.collect()))
+    twice = C.read_prices(spark, [(prices, 20240101), (prices, 20240108)])
+    assert sorted((r.batch_id, r.line_no) for r in twice.collect()) == [
+        (b, n) for b in (20240101, 20240108) for n in range(3)]
     ports = spark.createDataFrame([(11, 1), (12, 2)], "portfolio_id bigint, cust_id bigint")
     lots = L.build_ledger(trades, C.read_stocks(spark, stocks), cust, ports).lots.collect()
     assert sorted((r.lot_id, r.sell_transaction_id) for r in lots) == [(2, 4), (3, None)]
