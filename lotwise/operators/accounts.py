@@ -24,6 +24,11 @@ def _number(c: str) -> Column:
     return F.coalesce(F.nanvl(c, F.lit(0.0)), F.lit(0.0))
 
 
+def positive(c: str) -> Column:
+    """The value if it is above 0, else NULL; NaN counts as missing."""
+    return F.when(_number(c) > 0, F.col(c))
+
+
 def _month(batch) -> Column:
     return (batch / 100).cast("int")
 
@@ -145,14 +150,19 @@ def wash_sales(lots: DataFrame, bought: DataFrame) -> DataFrame:
             .agg(F.count("*").alias("replacements"), F.min("again").alias("replacement_lot_id")))
 
 
-def off_market_trades(lots: DataFrame, price_bars: DataFrame) -> DataFrame:
-    """Executed trades priced below the day's low or above its high; days without both are not judged."""
+def executed_trades(lots: DataFrame) -> DataFrame:
+    """Every buy, and every sell that closed a lot, with its own day and price."""
     trade = lambda key, action, time, price: F.struct(
         F.col(key).alias("transaction_id"), F.lit(action).alias("action"), F.to_date(time).alias("trade_date"),
         F.col(price).alias("price"))
-    trades = lots.select("portfolio_id", "symbol", F.inline(F.array(
+    return lots.select(*OWNER, "symbol", F.inline(F.array(
         trade("lot_id", "buy", "transaction_date", "cost"),
         trade("sell_transaction_id", "sell", "sell_date", "sale_price")))).where("transaction_id is not null")
+
+
+def off_market_trades(lots: DataFrame, price_bars: DataFrame) -> DataFrame:
+    """Executed trades priced below the day's low or above its high; days without both are not judged."""
+    trades = executed_trades(lots)
     price = lambda c: to_money(F.when(~F.isnan(c), F.col(c)))
     ranges = (price_bars.groupBy(norm_symbol("symbol").alias("symbol"), F.col("bar_date").alias("trade_date"))
               .agg(F.min(price("low_price")).alias("low_price"), F.max(price("high_price")).alias("high_price"))

@@ -87,7 +87,7 @@ def monthly_statements(spark: SparkSession, root: str, warehouse: str | None = N
 
 _HELD_SQL = "l.buy_batch <= b.batch_id AND (l.sell_batch IS NULL OR l.sell_batch > b.batch_id)"
 
-_ADJUSTED_CTE_SQL = """
+ADJUSTED_CTE_SQL = """
 first_bars AS (
   SELECT upper(trim(symbol)) AS symbol, bar_date, batch_id, close_price, dividends, stock_splits FROM price_bars
   QUALIFY row_number() OVER (PARTITION BY upper(trim(symbol)), bar_date ORDER BY batch_id, line_no) = 1),
@@ -109,9 +109,9 @@ adjusted AS (
     ON p.symbol = d.symbol AND p.bar_date < d.bar_date)
 """
 
-ADJUSTED_PRICES_SQL = "WITH " + _ADJUSTED_CTE_SQL + "SELECT * FROM adjusted"
+ADJUSTED_PRICES_SQL = "WITH " + ADJUSTED_CTE_SQL + "SELECT * FROM adjusted"
 
-_INCOME_CTE_SQL = ledger_reports.LEDGER_CTE_SQL + "," + _ADJUSTED_CTE_SQL + f""",
+_INCOME_CTE_SQL = ledger_reports.LEDGER_CTE_SQL + "," + ADJUSTED_CTE_SQL + f""",
 income AS (
   SELECT l.portfolio_id, l.cust_id, l.symbol, b.bar_date, b.batch_id, count(*) AS lots,
          CAST(round(count(*) * 100 * b.dividends, 2) AS DECIMAL(18,2)) AS income
