@@ -14,6 +14,7 @@ from math import ceil, log
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_type
 
 from lotwise.llm.hashing import Words, chunks, mix
 
@@ -145,17 +146,32 @@ def _matches(words: np.ndarray, bounds: np.ndarray, items: Items) -> list[tuple[
     return [(r, i, s, e, edits) for (r, i), (edits, s, e) in best.items()]
 
 
-def _passes(items: DataFrame, item_key: str, item_text: str) -> Iterator[Items]:
+def _by_length(ids: list, texts: list[str]) -> list[Items]:
+    """The items with words, those of similar length together.
+
+    One very short item would otherwise make all others search by single words, and one very long
+    item would pad all their windows.
+    """
+    groups = defaultdict(lambda: ([], []))
+    for item, text, n in zip(ids, texts, np.diff(Words(pa.array(texts, pa.string()), lower=True).bounds).tolist()):
+        if n:
+            own_ids, own_texts = groups[n.bit_length()]
+            own_ids.append(item)
+            own_texts.append(text)
+    return [Items(*groups[n]) for n in sorted(groups)]
+
+
+def _passes(items: DataFrame, item_key: str, item_text: str) -> Iterator[list[Items]]:
     """The items in blocks of bounded size, so that a pass over the corpus carries one block at a time."""
     ids, texts = [], []
     for row in items.select(item_key, item_text).toLocalIterator():
         ids.append(row[0])
         texts.append(row[1] or "")
         if len(ids) == ITEMS_PER_PASS:
-            yield Items(ids, texts)
+            yield _by_length(ids, texts)
             ids, texts = [], []
     if ids:
-        yield Items(ids, texts)
+        yield _by_length(ids, texts)
 
 
 def find_items(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text",
@@ -170,18 +186,18 @@ def find_items(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str
     schema = docs.select(key).schema.add("_item", items.schema[item_key].dataType).add("start", "long").add(
         "end", "long").add("edits", "long")
 
-    def search(block: Items):
+    def search(block: list[Items]):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in chunks(batches, text) if block.ids else ():
+            for batch in chunks(batches, text) if block else ():
                 words = Words(batch.column(text), lower=True)
-                found = _matches(words.hashes, words.bounds, block)
+                found = [(row, group.ids[i], *place) for group in block
+                         for row, i, *place in _matches(words.hashes, words.bounds, group)]
                 rows, item, *rest = zip(*found) if found else ([],) * 5
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(key).take(pa.array(rows, pa.int64())), pa.array([block.ids[i] for i in item], id_type),
-                     *(pa.array(c, pa.int64()) for c in rest)], names=schema.names)
+                yield pa.RecordBatch.from_arrays([batch.column(key).take(pa.array(rows, pa.int64())), pa.array(item, id_type),
+                                                  *(pa.array(c, pa.int64()) for c in rest)], names=schema.names)
         return run
 
-    id_type = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string()}[items.schema[item_key].dataType.simpleString()]
+    id_type = to_arrow_type(items.schema[item_key].dataType)
     found = None
     for block in _passes(items, item_key, item_text):
         part = docs.select(key, text).mapInArrow(search(block), schema)
@@ -194,13 +210,13 @@ def find_items(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str
 def without_items(docs: DataFrame, items: DataFrame, text: str = "text", item_key: str = "item_id",
                   item_text: str = "text") -> DataFrame:
     """The rows of ``docs`` whose text contains no benchmark item, with all their columns."""
-    def drop(block: Items):
+    def drop(block: list[Items]):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in chunks(batches, text):
                 clean = np.ones(batch.num_rows, bool)
-                if block.ids:
-                    words = Words(batch.column(text), lower=True)
-                    clean[[m[0] for m in _matches(words.hashes, words.bounds, block)]] = False
+                words = Words(batch.column(text), lower=True)
+                for group in block:
+                    clean[[m[0] for m in _matches(words.hashes, words.bounds, group)]] = False
                 yield batch.filter(pa.array(clean))
         return run
 

@@ -5,6 +5,7 @@ import os
 import random
 import re
 import zlib
+from datetime import date
 
 import numpy as np
 import pytest
@@ -139,6 +140,32 @@ def test_edited_benchmark_items_are_found_and_others_are_not(spark):
     assert kept == {t[0] for t in texts} - {d for d, _ in found} | {500, 501}
 
 
+def _fewest_edits(item: list[str], text: list[str]) -> int:
+    row = [0] * (len(text) + 1)
+    for i, word in enumerate(item, 1):
+        above, row = row, [i]
+        for j, other in enumerate(text, 1):
+            row.append(min(above[j - 1] + (word != other), above[j] + 1, row[-1] + 1))
+    return min(row)
+
+
+def test_very_short_and_very_long_items_equal_a_plain_search(spark):
+    rng = random.Random(12)
+    prose = lambda n: [f"q{rng.randrange(60)}" for _ in range(n)]
+    items = {date(2024, 1, n): prose(words) for n, words in enumerate([1, 2, 3, 5, 6, 12, 40, 400], 1)}
+    texts = [prose(rng.randint(0, 120)) for _ in range(40)]
+    for item in items.values():  # a whole copy, one with a tenth of its words changed and one cut in half
+        changed = [f"z{k}" if k % 10 == 9 else w for k, w in enumerate(item)]
+        texts += [prose(9) + part + prose(9) for part in (item, changed, item[: len(item) // 2])]
+    edits = {(d, i): _fewest_edits(item, text) for d, text in enumerate(texts) for i, item in items.items()}
+    expected = {k for k, n in edits.items() if n <= len(items[k[1]]) // 5}
+    docs = spark.createDataFrame([(d, " ".join(t)) for d, t in enumerate(texts)], "doc_id long, text string")
+    bench = spark.createDataFrame([(i, " ".join(t)) for i, t in items.items()], "item_id date, text string")
+    found = {(r.doc_id, r.item_id): r.edits for r in contamination.find_items(docs, bench).collect()}
+    assert set(found) <= expected and len(found) >= 0.98 * len(expected)
+    assert {k for k, n in edits.items() if n == 0} <= set(found)
+
+
 def test_identifiers_and_the_patterns_before_them(spark):
     # All identifiers are made up for the test.
     texts = [f"filler access id = {i:040x}a1 end" for i in range(0xABCDE0, 0xABCDE8)] + [
