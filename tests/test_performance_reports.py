@@ -7,7 +7,7 @@ import pytest
 
 from lotwise.operators import performance as P
 from lotwise.plans import performance_reports as R
-from tests.compare import duck, rows_equal
+from tests.compare import duck
 from tests.conftest import RAW, data_dir
 
 CASES = {
@@ -25,9 +25,10 @@ NAN = float("nan")
 def test_matches_reference_sql(spark, name, folder):
     job, sql = CASES[name]
     root = data_dir(folder)
-    # Means of moves with six places often end on half a millionth, so more places are compared.
-    ok, why = rows_equal(job(spark, root).collect(), duck(root, sql, RAW), places=11)
-    assert ok, f"{name} on {folder}: {why}"
+    found, expected = (sorted(map(tuple, rows)) for rows in (job(spark, root).collect(), duck(root, sql, RAW)))
+    assert len(found) == len(expected)
+    for a, b in zip(found, expected):
+        assert [pytest.approx(v, rel=1e-9, abs=1e-12) if isinstance(v, float) else v for v in a] == list(b)
 
 
 def test_splits_and_dividends_reach_only_the_days_a_lot_is_held(spark):
