@@ -45,6 +45,14 @@ def test_busy_customer_with_clustered_ids_matches_queue(spark):
     assert {r.lot_id: r.sell_transaction_id for r in lots} == closed | dict.fromkeys(opened)
 
 
+def test_trades_are_shuffled_once(spark):
+    """Scanning and pairing the trades of customers who are not busy needs one shuffle."""
+    log, stocks, _, _ = _feeds(spark, random_log(5, 10), 10)
+    lots = L.pair_lots(L.classify(L.acting_trades(log, stocks)))
+    plan = lots._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(cust_id") == 1
+
+
 def test_sell_buy_buy_sell_closes_first_buy(spark):
     rows = [(1, 20240101, 1, "AAA", "sell", 9, None), (2, 20240101, 1, "AAA", "buy", 10, None),
             (3, 20240101, 1, "AAA", "buy", 11, None), (4, 20240101, 1, "AAA", "sell", 12, None)]
