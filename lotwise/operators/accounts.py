@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lotwise.functions import SHARES_PER_LOT, date_key, half_away, norm_symbol, period_date, position_value, to_money
 from lotwise.operators.facts import held_at
+from lotwise.operators.tasks import deal
 from lotwise.sources.raw import HISTORY_BATCH
 
 OWNER = ["portfolio_id", "cust_id"]
@@ -71,17 +72,20 @@ def lots_after(lots: DataFrame, batches: list[int]) -> DataFrame:
             .groupBy(*OWNER, "symbol", "batch_id").agg(F.count("*").alias("lots")))
 
 
-def value_by_day(held: DataFrame, price_bars: DataFrame) -> DataFrame:
+def value_by_day(held: DataFrame, price_bars: DataFrame, facts: int = 0) -> DataFrame:
     """Market value and gain per portfolio and trading day, exact in decimals.
 
     ``held`` comes from :func:`lots_after`; each arriving bar values the lots held at that moment.
+    ``facts`` is about how many values that gives, which decides the number of tasks.
     """
     price = to_money("close_price")
     days = price_bars.select(norm_symbol("symbol").alias("symbol"), "batch_id", date_key("bar_date").alias("date_key"),
                              price.alias("price"), (price - to_money("open_price")).alias("rise"))
     shares = (F.col("lots") * SHARES_PER_LOT).cast("decimal(12,0)")
     total = lambda c: F.sum(F.col(c) * shares).cast("decimal(18,2)")
-    return (held.join(days, ["symbol", "batch_id"]).groupBy(*OWNER, "date_key")
+    met = deal(held, facts // 4, "symbol", "batch_id").join(days, ["symbol", "batch_id"])
+    return (deal(met.select(*OWNER, "date_key", "lots", "price", "rise"), facts, *OWNER, "date_key")
+            .groupBy(*OWNER, "date_key")
             .agg(F.sum("lots").alias("positions"), total("price").alias("market_value"), total("rise").alias("day_gain")))
 
 
@@ -96,17 +100,21 @@ def dividend_income(lots: DataFrame, price_bars: DataFrame) -> DataFrame:
     return paid.select(*OWNER, "symbol", "bar_date", "batch_id", "lots", income.alias("income"))
 
 
-def portfolio_returns(held: DataFrame, prices: DataFrame) -> DataFrame:
+def portfolio_returns(held: DataFrame, prices: DataFrame, facts: int = 0) -> DataFrame:
     """Each portfolio's growth per month, chained from its days, whatever it bought or sold.
 
     ``held`` comes from :func:`lots_after`, ``prices`` from :func:`adjusted_prices`.  A day's growth
-    is the mean over the lots held, weighted by their previous close.
+    is the mean over the lots held, weighted by their previous close.  ``facts`` is about how many
+    lots meet a price, which decides the number of tasks.
     """
     weight = F.col("lots") * F.col("prev_close")
-    days = (held.join(prices.where(F.col("growth").isNotNull()), ["symbol", "batch_id"])
-            .groupBy(*OWNER, "bar_date").agg((F.sum(weight * F.col("growth")) / F.sum(weight)).alias("growth")))
     month = (F.year("bar_date") * 100 + F.month("bar_date")).alias("month")
-    return days.groupBy(*OWNER, month).agg(F.count("*").alias("days"), F.product("growth").alias("growth"))
+    met = (deal(held, facts // 4, "symbol", "batch_id")
+           .join(prices.where(F.col("growth").isNotNull()), ["symbol", "batch_id"])
+           .select(*OWNER, month, "bar_date", "lots", "prev_close", "growth"))
+    days = (deal(met, facts, *OWNER, "month").groupBy(*OWNER, "month", "bar_date")
+            .agg((F.sum(weight * F.col("growth")) / F.sum(weight)).alias("growth")))
+    return days.groupBy(*OWNER, "month").agg(F.count("*").alias("days"), F.product("growth").alias("growth"))
 
 
 def value_at_risk(values: DataFrame, prices: DataFrame, days: int) -> DataFrame:
