@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lotwise.operators import accounts as A
 from lotwise.operators import facts as X
+from lotwise.operators.tasks import deal
 from lotwise.plans import ledger_reports, market
 from lotwise.session import scratch_root
 from lotwise.sources.raw import HISTORY_BATCH, batch_ids, feeds, scalar
@@ -35,7 +36,7 @@ def dividend_income(spark: SparkSession, root: str) -> DataFrame:
 
 def portfolio_returns(spark: SparkSession, root: str) -> DataFrame:
     """Time-weighted growth of every portfolio per month."""
-    return A.portfolio_returns(_held_at_bars(spark, root), adjusted_prices(spark, root))
+    return A.portfolio_returns(_held_at_bars(spark, root), adjusted_prices(spark, root), market.expected_facts(spark, root))
 
 
 def portfolio_value_at_risk(spark: SparkSession, root: str) -> DataFrame:
@@ -79,7 +80,8 @@ def monthly_statements(spark: SparkSession, root: str, warehouse: str | None = N
     last = {b // 100: b for b in batch_ids(f.trade_log, f.price_bars) if b != HISTORY_BATCH}
     ends = list(last.values())
     closes = X.closes_as_of(f.price_bars, spark.createDataFrame([(b,) for b in ends], "batch_id long"))
-    statements = A.monthly_statements(lots, closes, A.dividend_income(lots, f.price_bars), ends)
+    dealt = deal(lots, market.expected_facts(spark, root) // 2, *A.OWNER)
+    statements = A.monthly_statements(dealt, closes, A.dividend_income(lots, f.price_bars), ends)
     return wh.written(statements, "monthly_statements", "month")
 
 
