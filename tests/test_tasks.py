@@ -1,9 +1,20 @@
 """Rows are dealt to more tasks as they grow in number."""
 
-from lotwise.operators.tasks import ROWS_PER_TASK, deal
+from pyspark.sql import functions as F
+
+from lotwise.operators.tasks import ROWS_EVERYWHERE, ROWS_PER_TASK, deal, meet
 
 
 def test_many_rows_get_more_tasks(spark):
     few = int(spark.conf.get("spark.sql.shuffle.partitions"))
     plan = deal(spark.range(10), 100 * few * ROWS_PER_TASK, "id")._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(id#" in plan and f", {100 * few + 1})" in plan
+
+
+def test_lots_of_one_symbol_stay_in_their_tasks_when_they_meet_prices(spark):
+    lots = spark.range(0, 400, numPartitions=4).selectExpr("id AS portfolio_id", "'AA' AS symbol", "20240101L AS batch_id")
+    prices = spark.createDataFrame([("AA", 20240101, 1.5), ("AA", 20240101, 2.5)], "symbol string, batch_id long, price double")
+    met = meet(lots, prices, 2).withColumn("task", F.spark_partition_id())
+    assert met.count() == 800
+    assert met.select("task").distinct().count() == 4
+    assert meet(lots, prices, ROWS_EVERYWHERE + 1).exceptAll(met.drop("task")).isEmpty()
