@@ -7,12 +7,14 @@ weekly batch ids, one value for each week of the calendar, go into the plan as c
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotwise.functions import SHARES_PER_LOT, date_key, half_away, norm_symbol, period_date, position_value, to_money
-from lotwise.operators.facts import held_at
-from lotwise.operators.tasks import deal
+from lotwise.operators.facts import held_at, weekly
+from lotwise.operators.tasks import everywhere, meet
 from lotwise.sources.raw import HISTORY_BATCH
 
 OWNER = ["portfolio_id", "cust_id"]
@@ -67,8 +69,7 @@ def adjusted_prices(price_bars: DataFrame) -> DataFrame:
 
 def lots_after(lots: DataFrame, batches: list[int]) -> DataFrame:
     """How many lots of each symbol a portfolio holds after each batch; no row where it holds none."""
-    held = F.filter(_batch_ids(batches), held_at)
-    return (lots.select(*OWNER, "symbol", F.explode(held).alias("batch_id"))
+    return (weekly(lots.select(*OWNER, "symbol", "buy_batch", "sell_batch"), batches)
             .groupBy(*OWNER, "symbol", "batch_id").agg(F.count("*").alias("lots")))
 
 
@@ -76,15 +77,14 @@ def value_by_day(held: DataFrame, price_bars: DataFrame, facts: int = 0) -> Data
     """Market value and gain per portfolio and trading day, exact in decimals.
 
     ``held`` comes from :func:`lots_after`; each arriving bar values the lots held at that moment.
-    ``facts`` is about how many values that gives, which decides the number of tasks.
+    ``facts`` is about how many values that gives.
     """
     price = to_money("close_price")
     days = price_bars.select(norm_symbol("symbol").alias("symbol"), "batch_id", date_key("bar_date").alias("date_key"),
                              price.alias("price"), (price - to_money("open_price")).alias("rise"))
     shares = (F.col("lots") * SHARES_PER_LOT).cast("decimal(12,0)")
     total = lambda c: F.sum(F.col(c) * shares).cast("decimal(18,2)")
-    met = deal(held, facts // 4, "symbol", "batch_id").join(days, ["symbol", "batch_id"])
-    return (deal(met.select(*OWNER, "date_key", "lots", "price", "rise"), facts, *OWNER, "date_key")
+    return (meet(held, days, price_bars.count(), facts // 4)
             .groupBy(*OWNER, "date_key")
             .agg(F.sum("lots").alias("positions"), total("price").alias("market_value"), total("rise").alias("day_gain")))
 
@@ -100,19 +100,17 @@ def dividend_income(lots: DataFrame, price_bars: DataFrame) -> DataFrame:
     return paid.select(*OWNER, "symbol", "bar_date", "batch_id", "lots", income.alias("income"))
 
 
-def portfolio_returns(held: DataFrame, prices: DataFrame, facts: int = 0) -> DataFrame:
+def portfolio_returns(held: DataFrame, prices: DataFrame, bars: int, facts: int = 0) -> DataFrame:
     """Each portfolio's growth per month, chained from its days, whatever it bought or sold.
 
     ``held`` comes from :func:`lots_after`, ``prices`` from :func:`adjusted_prices`.  A day's growth
-    is the mean over the lots held, weighted by their previous close.  ``facts`` is about how many
-    lots meet a price, which decides the number of tasks.
+    is the mean over the lots held, weighted by their previous close.  ``bars`` is how many prices there
+    are at most, and ``facts`` about how many lots meet one.
     """
     weight = F.col("lots") * F.col("prev_close")
     month = (F.year("bar_date") * 100 + F.month("bar_date")).alias("month")
-    met = (deal(held, facts // 4, "symbol", "batch_id")
-           .join(prices.where(F.col("growth").isNotNull()), ["symbol", "batch_id"])
-           .select(*OWNER, month, "bar_date", "lots", "prev_close", "growth"))
-    days = (deal(met, facts, *OWNER, "month").groupBy(*OWNER, "month", "bar_date")
+    grown = prices.where(F.col("growth").isNotNull()).select("symbol", "batch_id", "bar_date", month, "prev_close", "growth")
+    days = (meet(held, grown, bars, facts // 4).groupBy(*OWNER, "month", "bar_date")
             .agg((F.sum(weight * F.col("growth")) / F.sum(weight)).alias("growth")))
     return days.groupBy(*OWNER, "month").agg(F.count("*").alias("days"), F.product("growth").alias("growth"))
 

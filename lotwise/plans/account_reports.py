@@ -36,7 +36,8 @@ def dividend_income(spark: SparkSession, root: str) -> DataFrame:
 
 def portfolio_returns(spark: SparkSession, root: str) -> DataFrame:
     """Time-weighted growth of every portfolio per month."""
-    return A.portfolio_returns(_held_at_bars(spark, root), adjusted_prices(spark, root), market.expected_facts(spark, root))
+    return A.portfolio_returns(_held_at_bars(spark, root), adjusted_prices(spark, root),
+                               feeds(spark, root).price_bars.count(), market.expected_facts(spark, root))
 
 
 def portfolio_value_at_risk(spark: SparkSession, root: str) -> DataFrame:
