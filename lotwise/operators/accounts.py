@@ -182,16 +182,17 @@ def off_market_trades(lots: DataFrame, price_bars: DataFrame) -> DataFrame:
 
 
 def portfolio_turnover(lots: DataFrame, batches: list[int]) -> DataFrame:
-    """Buys and closing sells per month against the mean number of lots open after the month's batches."""
-    event = lambda batch, held, bought, sold: F.struct(
-        _month(batch).alias("month"), F.lit(held).alias("held"), F.lit(bought).alias("bought"), F.lit(sold).alias("sold"))
-    held = F.transform(F.filter(_batch_ids(batches), held_at), lambda b: event(b, 1, 0, 0))
-    trades = F.array(event(F.col("buy_batch"), 0, 1, 0), event(F.col("sell_batch"), 0, 0, 1))
-    months = (lots.select(*OWNER, F.inline(F.concat(held, trades))).where(F.col("month").isNotNull())
-              .groupBy(*OWNER, "month")
-              .agg(F.sum("bought").alias("buys"), F.sum("sold").alias("sells"), F.sum("held").alias("held")))
-    in_month = F.size(F.filter(_batch_ids(batches), lambda b: _month(b) == F.col("month")))
-    return (months.withColumn("avg_open_lots", F.col("held") / in_month)
+    """Buys and closing sells per month against the mean number of lots open after the month's batches.
+
+    ``batches`` are those of the trade log, which hold every buy and sell.
+    """
+    week, buy, sell = F.col("batch_id"), F.col("buy_batch"), F.col("sell_batch")
+    weeks = weekly(lots.select(*OWNER, "buy_batch", "sell_batch"), batches, lambda b: held_at(b) | (buy == b) | (sell == b))
+    months = (weeks.groupBy(*OWNER, _month(week).alias("month"))
+              .agg(F.count_if(buy == week).alias("buys"), F.count_if(sell == week).alias("sells"),
+                   F.count_if(held_at(week)).alias("held")))
+    in_month = F.create_map(*[F.lit(n) for size in Counter(b // 100 for b in batches).items() for n in size])
+    return (months.withColumn("avg_open_lots", F.col("held") / in_month.cast("map<int,int>")[F.col("month")])
             .withColumn("turnover", F.when(F.col("held") > 0, (F.col("buys") + F.col("sells")) / F.col("avg_open_lots")))
             .drop("held"))
 
