@@ -93,7 +93,7 @@ def dividend_income(lots: DataFrame, price_bars: DataFrame) -> DataFrame:
     """Cash that each portfolio's lots earn on each dividend day, paid once however often it is delivered."""
     paying = (first_bars(price_bars).where((_number("dividends") > 0) & (F.col("batch_id") != HISTORY_BATCH))
               .select("symbol", "bar_date", "batch_id", "dividends"))
-    paid = (lots.select(*OWNER, "symbol", "buy_batch", "sell_batch").join(paying, "symbol")
+    paid = (lots.select(*OWNER, "symbol", "buy_batch", "sell_batch").join(everywhere(paying, price_bars.count()), "symbol")
             .where(held_at(F.col("batch_id")))
             .groupBy(*OWNER, "symbol", "bar_date", "batch_id", "dividends").agg(F.count("*").alias("lots")))
     income = half_away(F.col("lots") * SHARES_PER_LOT * F.col("dividends"), 2).cast("decimal(18,2)")
