@@ -140,7 +140,8 @@ def wash_sales(lots: DataFrame, bought: DataFrame) -> DataFrame:
     """Lots closed at a loss whose portfolio bought the symbol again within ``WASH_DAYS`` of the sale.
 
     Sales and purchases meet by portfolio, symbol and a stretch of the calendar, so that a busy
-    portfolio's history is never compared as a whole.
+    portfolio's history is never compared as a whole.  ``bought`` are all lots with their owners; where
+    both inputs come from one ledger, a customer's rows are together already.
     """
     stretch = lambda day: F.floor(day / (2 * WASH_DAYS + 1))
     sold, day = F.unix_date(F.to_date("sell_date")), F.unix_date(F.to_date("transaction_date"))
@@ -148,9 +149,9 @@ def wash_sales(lots: DataFrame, bought: DataFrame) -> DataFrame:
         "lot_id", *OWNER, "symbol", "sell_date", sold.alias("sold"),
         ((F.col("cost") - F.col("sale_price")) * SHARES_PER_LOT).cast("decimal(18,2)").alias("loss"),
         F.explode(F.array_distinct(F.array(stretch(sold - WASH_DAYS), stretch(sold + WASH_DAYS)))).alias("stretch"))
-    again = bought.select("portfolio_id", "symbol", F.col("lot_id").alias("again"), day.alias("day"),
+    again = bought.select(*OWNER, "symbol", F.col("lot_id").alias("again"), day.alias("day"),
                           stretch(day).alias("stretch"))
-    return (losses.join(again, ["portfolio_id", "symbol", "stretch"])
+    return (losses.join(again, [*OWNER, "symbol", "stretch"])
             .where((F.col("again") > F.col("lot_id")) & (F.abs(F.col("day") - F.col("sold")) <= WASH_DAYS))
             .groupBy("lot_id", *OWNER, "symbol", "sell_date", "loss")
             .agg(F.count("*").alias("replacements"), F.min("again").alias("replacement_lot_id")))

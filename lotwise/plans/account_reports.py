@@ -49,7 +49,8 @@ def portfolio_value_at_risk(spark: SparkSession, root: str) -> DataFrame:
 
 def wash_sales(spark: SparkSession, root: str) -> DataFrame:
     """Loss-making sales whose symbol the same portfolio bought again within 30 days."""
-    return A.wash_sales(_lots(spark, root), ledger_reports.buy_lots(spark, root))
+    lots = _lots(spark, root)
+    return A.wash_sales(lots, lots)
 
 
 def off_market_trades(spark: SparkSession, root: str) -> DataFrame:
