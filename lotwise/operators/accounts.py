@@ -115,17 +115,18 @@ def portfolio_returns(held: DataFrame, prices: DataFrame, bars: int, facts: int
     return days.groupBy(*OWNER, "month").agg(F.count("*").alias("days"), F.product("growth").alias("growth"))
 
 
-def value_at_risk(values: DataFrame, prices: DataFrame, days: int) -> DataFrame:
+def value_at_risk(values: DataFrame, prices: DataFrame, days: int, bars: int) -> DataFrame:
     """The loss that today's holdings exceed on one day in twenty, and the mean loss on those days.
 
     ``values`` are lots at today's prices and ``days`` the number of days with any growth in
-    ``prices``.  A symbol without growth on a day adds nothing to it.  Both figures are NULL when
-    there are no such days.
+    ``prices``, which has at most ``bars`` rows.  A symbol without growth on a day adds nothing to it.
+    Both figures are NULL when there are no such days.
     """
     tail = -(-days // 20)
-    moves = prices.where(F.col("growth").isNotNull()).select("symbol", "bar_date", "growth")
+    moves = (prices.where(F.col("growth").isNotNull()).groupBy("symbol")
+             .agg(F.collect_list(F.struct("bar_date", "growth")).alias("moves")))
     results = (values.groupBy(*OWNER, "symbol").agg(F.sum(_number("value")).alias("value"))
-               .join(moves, "symbol", "left")
+               .join(everywhere(moves, bars), "symbol", "left").select(*OWNER, "value", F.inline_outer("moves"))
                .groupBy(*OWNER, "bar_date").agg(F.sum(F.col("value") * (F.col("growth") - 1)).alias("result"))
                .groupBy(*OWNER).agg(F.collect_list("result").alias("results")))
     still = F.array_repeat(F.lit(0.0), F.lit(days) - F.size("results"))

@@ -44,7 +44,7 @@ def portfolio_value_at_risk(spark: SparkSession, root: str) -> DataFrame:
     """What each portfolio could lose in a day, from all past days' price moves."""
     prices = adjusted_prices(spark, root)
     days = scalar(prices.where(F.col("growth").isNotNull()).agg(F.countDistinct("bar_date").alias("n")), "n")
-    return A.value_at_risk(market.lot_values(spark, root), prices, days)
+    return A.value_at_risk(market.lot_values(spark, root), prices, days, feeds(spark, root).price_bars.count())
 
 
 def wash_sales(spark: SparkSession, root: str) -> DataFrame:
