@@ -1,7 +1,10 @@
 """Rows are dealt to more tasks as they grow in number."""
 
+from datetime import date
+
 from pyspark.sql import functions as F
 
+from lotwise.operators.facts import value_history
 from lotwise.operators.tasks import ROWS_EVERYWHERE, ROWS_PER_TASK, deal, meet
 
 
@@ -18,3 +21,14 @@ def test_lots_of_one_symbol_stay_in_their_tasks_when_they_meet_prices(spark):
     assert met.count() == 800
     assert met.select("task").distinct().count() == 4
     assert meet(lots, prices, ROWS_EVERYWHERE + 1).exceptAll(met.drop("task")).isEmpty()
+
+
+def test_facts_to_write_are_the_same_and_lie_together_by_batch(spark):
+    lots = spark.range(0, 50, numPartitions=4).selectExpr(
+        "id AS portfolio_id", "id AS cust_id", "'AA' AS symbol", "20240101L AS buy_batch", "CAST(NULL AS long) AS sell_batch")
+    bars = spark.createDataFrame([(b, 0, "AA", date(2024, 1, 2), 1.0, 2.0) for b in (20240101, 20240108)],
+                                 "batch_id long, line_no long, symbol string, bar_date date, open_price double, close_price double")
+    facts = value_history(lots, bars, to_write=True)
+    assert sorted(facts.collect()) == sorted(value_history(lots, bars).collect())
+    assert facts.count() == 100
+    assert facts.select("batch_id", F.spark_partition_id()).distinct().count() == 2
