@@ -84,7 +84,7 @@ def value_by_day(held: DataFrame, price_bars: DataFrame, facts: int = 0) -> Data
                              price.alias("price"), (price - to_money("open_price")).alias("rise"))
     shares = (F.col("lots") * SHARES_PER_LOT).cast("decimal(12,0)")
     total = lambda c: F.sum(F.col(c) * shares).cast("decimal(18,2)")
-    return (meet(held, days, price_bars.count(), facts // 4)
+    return (meet(held, days, price_bars.count(), facts // 4, (*OWNER, "date_key"))
             .groupBy(*OWNER, "date_key")
             .agg(F.sum("lots").alias("positions"), total("price").alias("market_value"), total("rise").alias("day_gain")))
 
@@ -110,7 +110,7 @@ def portfolio_returns(held: DataFrame, prices: DataFrame, bars: int, facts: int
     weight = F.col("lots") * F.col("prev_close")
     month = (F.year("bar_date") * 100 + F.month("bar_date")).alias("month")
     grown = prices.where(F.col("growth").isNotNull()).select("symbol", "batch_id", "bar_date", month, "prev_close", "growth")
-    days = (meet(held, grown, bars, facts // 4).groupBy(*OWNER, "month", "bar_date")
+    days = (meet(held, grown, bars, facts // 4, (*OWNER, "month", "bar_date")).groupBy(*OWNER, "month", "bar_date")
             .agg((F.sum(weight * F.col("growth")) / F.sum(weight)).alias("growth")))
     return days.groupBy(*OWNER, "month").agg(F.count("*").alias("days"), F.product("growth").alias("growth"))
 

@@ -23,6 +23,20 @@ def test_lots_of_one_symbol_stay_in_their_tasks_when_they_meet_prices(spark):
     assert meet(lots, prices, ROWS_EVERYWHERE + 1).exceptAll(met.drop("task")).isEmpty()
 
 
+def test_values_in_a_larger_market_get_tasks_by_their_number(spark):
+    few = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    lots = spark.range(10).selectExpr("id AS portfolio_id", "'AA' AS symbol", "20240101L AS batch_id")
+    prices = spark.range(2).selectExpr("'AA' AS symbol", "20240101L AS batch_id", "1.5 AS price")
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        values = meet(lots, prices, ROWS_EVERYWHERE + 1, 100 * few * ROWS_PER_TASK, ("portfolio_id",)).groupBy("portfolio_id").count()
+        plan = values._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    assert plan.count("Exchange hashpartitioning") == plan.count(f", {100 * few + 1})") == 3
+
+
 def test_facts_to_write_are_the_same_and_lie_together_by_batch(spark):
     lots = spark.range(0, 50, numPartitions=4).selectExpr(
         "id AS portfolio_id", "id AS cust_id", "'AA' AS symbol", "20240101L AS buy_batch", "CAST(NULL AS long) AS sell_batch")
