@@ -1,6 +1,9 @@
-"""Tables are written where their rows are."""
+"""Tables are written where their rows are; all trades are made up for the test."""
 
+from lotwise.plans import ledger_reports, stored_facts
+from lotwise.sources.cycles import CycleTables
 from lotwise.sources.warehouse import Warehouse
+from tests.fakes import random_log, write_feeds
 
 
 def test_one_batch_is_written_by_the_tasks_that_made_it(spark, tmp_path):
@@ -9,3 +12,12 @@ def test_one_batch_is_written_by_the_tasks_that_made_it(spark, tmp_path):
         written = Warehouse(spark, str(tmp_path)).written(rows, "facts", "batch_id", single=True)
     assert sorted(written.collect()) == sorted(rows.collect())
     assert len(written.inputFiles()) == 4
+
+
+def test_the_first_trades_replace_no_stored_lots(spark, tmp_path):
+    root = write_feeds(spark, str(tmp_path / "feeds"), random_log(5, 4), [], [("AAA", "2024-01-01", 1, 0, 0, 0, 0)], 4)
+    path = str(tmp_path / "warehouse")
+    stored_facts.apply_transactions(spark, root, 20240101, path)
+    assert CycleTables(spark, path, job="trades").state()["corrected"] == {}
+    lots = stored_facts.apply_transactions(spark, root, warehouse=path).where("state = 'open'")
+    assert sorted(r.lot_id for r in lots.collect()) == sorted(r.lot_id for r in ledger_reports.open_lots(spark, root).collect())
