@@ -85,7 +85,8 @@ RECOMMENDATION_FACT_SQL = _RECOMMENDATION_FACT_CTE_SQL + "SELECT * FROM rf"
 
 PORTFOLIO_AVG_RATING_SQL = _RECOMMENDATION_FACT_CTE_SQL + """
 SELECT portfolio_id, cust_id, count(*) AS fact_rows, count(*) FILTER (WHERE num_ratings > 0) AS rated_rows,
-       avg(avg_rating) FILTER (WHERE num_ratings > 0) AS avg_rating
+       CAST(sum(CAST(avg_rating AS DECIMAL(20,12))) FILTER (WHERE num_ratings > 0) AS DOUBLE)
+         / count(avg_rating) FILTER (WHERE num_ratings > 0) AS avg_rating
 FROM rf GROUP BY portfolio_id, cust_id"""
 
 RATING_TREND_SQL = "WITH " + _RATED_CTE_SQL + """,

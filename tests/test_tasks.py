@@ -25,8 +25,8 @@ def test_lots_of_one_symbol_stay_in_their_tasks_when_they_meet_prices(spark):
 
 def test_values_in_a_larger_market_get_tasks_by_their_number(spark):
     few = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    lots = spark.range(10).selectExpr("id AS portfolio_id", "'AA' AS symbol", "20240101L AS batch_id")
-    prices = spark.range(2).selectExpr("'AA' AS symbol", "20240101L AS batch_id", "1.5 AS price")
+    lots = spark.range(10).selectExpr("id AS portfolio_id", "CAST(id AS string) AS symbol", "20240101 + id AS batch_id")
+    prices = lots.selectExpr("symbol", "batch_id", "1.5 AS price")
     broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
