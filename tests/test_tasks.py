@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
-from lotwise.operators.facts import value_history
+from lotwise.operators.facts import WEEKS_A_QUARTER, value_history
 from lotwise.operators.tasks import ROWS_EVERYWHERE, ROWS_PER_TASK, deal, meet
 
 
@@ -46,3 +46,17 @@ def test_facts_to_write_are_the_same_and_lie_together_by_batch(spark):
     assert sorted(facts.collect()) == sorted(value_history(lots, bars).collect())
     assert facts.count() == 100
     assert facts.select("batch_id", F.spark_partition_id()).distinct().count() == 2
+
+
+def test_a_lot_is_moved_once_for_a_quarter_of_facts(spark):
+    weeks = [20240101 + w for w in range(2 * WEEKS_A_QUARTER)]
+    lots = spark.createDataFrame([(1, 1, "AA", weeks[3], weeks[20]), (2, 2, "AA", weeks[15], None), (3, 3, "AA", weeks[4], weeks[4])],
+                                 "portfolio_id long, cust_id long, symbol string, buy_batch long, sell_batch long")
+    bars = spark.createDataFrame([(b, 0, "AA", date(2024, 1, 2), 1.0, 2.0) for b in weeks],
+                                 "batch_id long, line_no long, symbol string, bar_date date, open_price double, close_price double")
+    facts = value_history(lots, bars, to_write=True)
+    assert sorted(facts.collect()) == sorted(value_history(lots, bars).collect())
+    assert facts.count() == 17 + 11
+    plan = facts.select("*")._jdf.queryExecution().executedPlan().toString()
+    assert "NestedLoop" not in plan and plan.count("REPARTITION_BY_NUM") == 4  # lots and prices, for two quarters
+    assert value_history(lots, bars.limit(0), to_write=True).isEmpty()
